@@ -143,3 +143,35 @@ SELECT * FROM (VALUES
   ('pubdate', 'string', (SELECT count(*) FROM news_items), (SELECT count(pubdate) FROM news_items))
 ) AS t(column_name, data_type, rows, non_null)
 """
+
+# DuckDB form of the pubDate rule: collapse white space, match the shape, build the
+# wall clock; a date that does not exist yields null.
+_NORM = "trim(regexp_replace({c}, '\\s+', ' ', 'g'))"
+_PUBDATE_RE = "^[^,]*, (\\d{{1,2}}) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) (\\d{{4}}) (\\d{{2}}):(\\d{{2}})(?::(\\d{{2}}))?(?: \\S+)?$"
+_PUBDATE_TS = """
+CASE WHEN regexp_matches({n}, '{re}') THEN
+  try_strptime(regexp_extract({n}, '{re}', 1) || ' ' || regexp_extract({n}, '{re}', 2) || ' ' ||
+           regexp_extract({n}, '{re}', 3) || ' ' || regexp_extract({n}, '{re}', 4) || ':' ||
+           regexp_extract({n}, '{re}', 5) || ':' ||
+           coalesce(nullif(regexp_extract({n}, '{re}', 6), ''), '00'), '%d %b %Y %H:%M:%S') END"""
+
+
+def pubdate_sql(col: str) -> str:
+    """DuckDB expression: the wall-clock timestamp of a pubDate text column, or null."""
+    n = _NORM.format(c=col)
+    return _PUBDATE_TS.format(n=n, re=_PUBDATE_RE.format())
+
+
+PARSE_PUBDATE_SQL = """
+SELECT pubdate, CASE WHEN strpos(pubdate, ',') > 0 THEN split_part(pubdate, ',', 1) END AS date_of_week,
+       """ + pubdate_sql("pubdate") + """ AS date_and_time,
+       (""" + pubdate_sql("pubdate") + """) IS NOT NULL AS valid
+FROM (SELECT DISTINCT pubdate FROM news_items WHERE pubdate IS NOT NULL)
+"""
+
+QUARANTINE_STAGED_ITEMS_SQL = """
+SELECT batch_id, site, item_pos, title, pubdate,
+       CASE WHEN title IS NULL THEN 'no_title' ELSE 'bad_pubdate' END AS reason
+FROM (SELECT DISTINCT * FROM news_items)
+WHERE title IS NULL OR (""" + pubdate_sql("pubdate") + """) IS NULL
+"""

@@ -104,3 +104,58 @@ def label_encode(items: DataFrame, aliases: DataFrame, allowed: DataFrame) -> Da
     # One row per unified category (13 at most), so a global window is cheap.
     w = Window.orderBy("category")
     return unified.select("category", (F.row_number().over(w) - 1).cast("bigint").alias("code"))
+
+
+# Reference SQL (DuckDB).
+_UNIFY = """
+CASE WHEN coalesce({a}.target, {src}) IN (SELECT name FROM allowed_categories WHERE name IS NOT NULL)
+     THEN coalesce({a}.target, {src}) ELSE 'Всякое другое' END"""
+
+MAP_CATEGORIES_SQL = """
+SELECT i.batch_id, i.site, i.item_pos, i.category, coalesce(a.target, i.category) AS mapped
+FROM news_items i LEFT JOIN category_aliases a ON a.alias = i.category
+"""
+
+BUCKET_UNKNOWN_SQL = """
+SELECT batch_id, site, item_pos, category,
+       CASE WHEN category IN (SELECT name FROM allowed_categories WHERE name IS NOT NULL) THEN category
+            ELSE 'Всякое другое' END AS bucketed
+FROM news_items
+"""
+
+UNIFY_CATEGORIES_SQL = """
+SELECT i.batch_id, i.site, i.item_pos, i.category, """ + _UNIFY.format(a="a", src="i.category") + """ AS unified
+FROM news_items i LEFT JOIN category_aliases a ON a.alias = i.category
+"""
+
+COMPARE_RULE_COPIES_SQL = """
+WITH l AS (SELECT category, count(*)::BIGINT AS items FROM news_items GROUP BY category),
+u AS (
+  SELECT l.category, l.items,
+    """ + _UNIFY.format(a="a", src="l.category") + """ AS unified,
+    """ + _UNIFY.format(a="aa", src="l.category") + """ AS unified_a,
+    """ + _UNIFY.format(a="ab", src="l.category") + """ AS unified_b,
+    """ + _UNIFY.format(a="ac", src="l.category") + """ AS unified_c,
+    """ + _UNIFY.format(a="ad", src="l.category") + """ AS unified_d
+  FROM l
+  LEFT JOIN category_aliases a ON a.alias = l.category
+  LEFT JOIN (SELECT * FROM category_aliases WHERE copies LIKE '%a%') aa ON aa.alias = l.category
+  LEFT JOIN (SELECT * FROM category_aliases WHERE copies LIKE '%b%') ab ON ab.alias = l.category
+  LEFT JOIN (SELECT * FROM category_aliases WHERE copies LIKE '%c%') ac ON ac.alias = l.category
+  LEFT JOIN (SELECT * FROM category_aliases WHERE copies LIKE '%d%') ad ON ad.alias = l.category)
+SELECT *, NOT (unified_a = unified_b AND unified_a = unified_c AND unified_a = unified_d) AS differs FROM u
+"""
+
+CATEGORY_FREQUENCIES_SQL = """
+SELECT 'raw' AS stage, category AS label, count(*)::BIGINT AS items FROM news_items GROUP BY category
+UNION ALL
+SELECT 'unified', """ + _UNIFY.format(a="a", src="i.category") + """ AS label, count(*)::BIGINT
+FROM news_items i LEFT JOIN category_aliases a ON a.alias = i.category GROUP BY 2
+"""
+
+LABEL_ENCODE_SQL = """
+WITH u AS (
+  SELECT DISTINCT """ + _UNIFY.format(a="a", src="i.category") + """ AS category
+  FROM news_items i LEFT JOIN category_aliases a ON a.alias = i.category)
+SELECT category, (row_number() OVER (ORDER BY category COLLATE "binary") - 1)::BIGINT AS code FROM u
+"""
