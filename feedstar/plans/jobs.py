@@ -318,3 +318,89 @@ def snapshot_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     snaps = t.feed_snapshots
     return cur.snapshot_item_counts(snaps, rss.parse_items(snaps), t.feed_registry)
+
+
+# -- jobs that store results -------------------------------------------------
+
+def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fresh star from every stored snapshot, cursors blank, in a new warehouse folder."""
+    from feedstar.plans import loads
+    from feedstar.session import new_work_dir
+
+    t = Tables(spark, tables_dir)
+    root = new_work_dir(spark, "initial-load")
+    return loads.initial_load(spark, root, t.feed_snapshots, t.feed_registry, t.category_aliases, t.allowed_categories)
+
+
+def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adopt the folder's star and registry as run 0, then append the stored snapshots as run 1."""
+    from feedstar.plans import loads
+    from feedstar.session import new_work_dir
+    from feedstar.sources.warehouse import Warehouse
+
+    t = Tables(spark, tables_dir)
+    wh = Warehouse(spark, new_work_dir(spark, "incremental-load"))
+    wh.adopt(t.news_categories, t.news_sites, t.news_facts, t.feed_registry, batch=0)
+    return loads.incremental_load(spark, wh.root, t.feed_snapshots, t.category_aliases, t.allowed_categories, 1)
+
+
+def rebuild_star_from_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedstar.plans import loads
+    from feedstar.session import new_work_dir
+
+    t = Tables(spark, tables_dir)
+    return loads.rebuild_star_from_staging(
+        spark, t.news_items, t.feed_registry, t.category_aliases, t.allowed_categories,
+        new_work_dir(spark, "rebuild-star"),
+    )
+
+
+def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedstar.plans import refresh
+    from feedstar.session import new_work_dir
+
+    t = Tables(spark, tables_dir)
+    return refresh.refresh_marts(
+        spark, t.news_facts, t.news_categories, t.news_sites, reporting_date(spark), new_work_dir(spark, "marts")
+    )
+
+
+def write_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw items of every fetch batch written as UTF-8 JSON per batch, read back."""
+    from feedstar.plans import loads
+    from feedstar.session import new_work_dir
+
+    path = new_work_dir(spark, "raw")
+    loads.write_raw(Tables(spark, tables_dir).feed_snapshots, path)
+    schema = "snapshot_id bigint, site string, fetched_at timestamp_ntz, item_pos int, item_text string, item_xml string, batch_id bigint"
+    return spark.read.schema(schema).json(path).select(
+        "batch_id", "snapshot_id", "site", "fetched_at", "item_pos", "item_text"
+    )
+
+
+def write_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut, well-formed items of each fetch batch saved per batch before category mapping, read back."""
+    from feedstar.plans import loads
+    from feedstar.session import new_work_dir
+
+    t = Tables(spark, tables_dir)
+    snaps = t.feed_snapshots
+    items = rss.parse_items(snaps)
+    kept = cur.cut_at_cursor(items, cur.snapshot_cursors(snaps, items, t.feed_registry))
+    path = new_work_dir(spark, "staging")
+    loads.write_staging(loads.staged_items(kept), path)
+    from feedstar.sources.schemas import NEWS_ITEMS
+
+    return spark.read.schema(NEWS_ITEMS).parquet(path).select(*loads.STAGED_COLUMNS)
+
+
+def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete site 1 and its facts, writing the reduced tables to a new location."""
+    from feedstar.session import new_work_dir
+
+    t = Tables(spark, tables_dir)
+    sites, facts = quality.cascade_delete(t.news_facts, t.news_sites, DELETED_SITE_ID)
+    root = new_work_dir(spark, "cascade-delete")
+    sites.write.mode("overwrite").parquet(f"{root}/news_sites")
+    facts.write.mode("overwrite").parquet(f"{root}/news_facts")
+    return spark.read.parquet(f"{root}/news_facts")
