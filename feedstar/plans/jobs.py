@@ -404,3 +404,11 @@ def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     sites.write.mode("overwrite").parquet(f"{root}/news_sites")
     facts.write.mode("overwrite").parquet(f"{root}/news_facts")
     return spark.read.parquet(f"{root}/news_facts")
+
+
+def fetch_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch every registered feed once; offline runs record each failure as a row."""
+    from feedstar.sources import feeds
+
+    now = dt.datetime.now().replace(microsecond=0)
+    return feeds.fetch_feeds(Tables(spark, tables_dir).feed_registry, now, timeout=5.0)
