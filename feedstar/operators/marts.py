@@ -306,3 +306,25 @@ SELECT c.id, c.category, f.date_of_week, sum(f.id)::BIGINT AS sum_pub
 FROM news_facts f JOIN news_categories c ON c.id = f.category_num
 GROUP BY c.id, c.category, f.date_of_week
 """
+
+
+def mart_category_report_by_site_name(summary: DataFrame, categories: DataFrame, sites: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per category and site name: all-time and last-two-days counts, sites sharing a name merged.
+
+    A readable companion to the report's id-keyed maps: one row per pair, with
+    renamed or duplicated site rows folded into one name.
+    """
+    site_dim = broadcast_if_small(sites.select(F.col("id").alias("site_num"), "site"))
+    pairs = summary.join(site_dim, "site_num", "inner").groupBy("category_num", "site").agg(
+        F.sum("n").cast("bigint").alias("news_all"),
+        F.sum(F.when(_recent(as_of, 2), F.col("n")).otherwise(0)).cast("bigint").alias("news_last_day"),
+    )
+    return _label_categories(pairs, categories).select("id", "category", "site", "news_all", "news_last_day")
+
+
+MART_CATEGORY_REPORT_BY_SITE_NAME_SQL = "WITH " + _REMAINING + """
+SELECT c.id, c.category, s.site, count(*)::BIGINT AS news_all,
+       count(*) FILTER (WHERE pub_date >= DATE '{as_of}' - INTERVAL 1 DAY)::BIGINT AS news_last_day
+FROM remaining r JOIN news_categories c ON c.id = r.category_num JOIN news_sites s ON s.id = r.site_num
+GROUP BY c.id, c.category, s.site
+"""

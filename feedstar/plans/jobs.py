@@ -135,6 +135,11 @@ def mart_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.mart_category_report(s, t.news_categories, t.news_sites, as_of)
 
 
+def mart_category_report_by_site_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, as_of, s = _summary(spark, tables_dir)
+    return marts.mart_category_report_by_site_name(s, t.news_categories, t.news_sites, as_of)
+
+
 def mart_category_summary_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return marts.mart_category_summary_as_written(t.news_facts, t.news_categories, reporting_date(spark))

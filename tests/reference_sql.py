@@ -25,6 +25,9 @@ PAIRS = {
     "mart_category_source": (jobs.mart_category_source, marts.MART_CATEGORY_SOURCE_SQL),
     "mart_peak_day": (jobs.mart_peak_day, marts.MART_PEAK_DAY_SQL),
     "mart_weekday": (jobs.mart_weekday, marts.MART_WEEKDAY_SQL),
+    "mart_category_report_by_site_name": (
+        jobs.mart_category_report_by_site_name, marts.MART_CATEGORY_REPORT_BY_SITE_NAME_SQL),
+    "cascade_delete": (jobs.cascade_delete, quality.CASCADE_DELETE_SQL),
     "mart_category_summary_as_written": (
         jobs.mart_category_summary_as_written, marts.MART_CATEGORY_SUMMARY_AS_WRITTEN_SQL),
     "mart_category_source_as_written": (
