@@ -11,8 +11,9 @@ Layout under the warehouse root::
 
     news_categories/load_batch=N/   id, category
     news_sites/load_batch=N/        id, site
-    news_facts/load_batch=N/        id, category_num, site_num, date_and_time,
-                                    date_of_week, pub_date, item_hash, batch_id
+    news_facts/load_batch=N/pub_date=D/
+                                    id, category_num, site_num, date_and_time,
+                                    date_of_week, item_hash, batch_id
     cursors/load_batch=N/           site, site_ord, url, last_title
     quarantine/load_batch=N/        snapshot_id, site, fetched_at, item_pos, reason
     raw/batch_id=B/                 UTF-8 JSON raw items of fetch batch B
@@ -51,6 +52,10 @@ QUARANTINE = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+# Facts are also split by publication date, so date-bounded reads (marts, the
+# fingerprint lookup of re-read items) prune whole folders.
+SUBPARTITIONS = {"news_facts": ["pub_date"]}
+
 STAR_TABLES = {
     "news_categories": NEWS_CATEGORIES,
     "news_sites": NEWS_SITES,
@@ -94,7 +99,7 @@ class Warehouse:
         """Create every star table that does not exist yet (no rows)."""
         for name, schema in STAR_TABLES.items():
             empty = empty_frame(self.spark, _with_batch(schema))
-            empty.write.mode("ignore").partitionBy(BATCH).parquet(self.path(name))
+            empty.write.mode("ignore").partitionBy(BATCH, *SUBPARTITIONS.get(name, [])).parquet(self.path(name))
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(_with_batch(STAR_TABLES[name])).parquet(self.path(name))
@@ -114,7 +119,14 @@ class Warehouse:
 
     def write(self, name: str, df: DataFrame, batch: int) -> None:
         cols = [f.name for f in STAR_TABLES[name].fields]
-        write_partitions(df.select(*cols).withColumn(BATCH, F.lit(batch).cast("bigint")), self.path(name), BATCH)
+        rows = df.select(*cols).withColumn(BATCH, F.lit(batch).cast("bigint"))
+        extra = SUBPARTITIONS.get(name, [])
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH, *extra)
+            .parquet(self.path(name))
+        )
 
     def adopt(self, categories: DataFrame, sites: DataFrame, facts: DataFrame, registry: DataFrame, batch: int = 0) -> None:
         """Take over an existing star (for example, one exported from a relational warehouse) as run ``batch``.
