@@ -20,3 +20,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition round-robin to the cluster's parallelism when ``df`` has fewer partitions.
+
+    For CPU-heavy per-row work (XML parsing, date parsing) on an input that the
+    scan reads as a few large splits. A large input already arrives in at least
+    that many partitions and is left as it is, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "feedstar") -> SparkSession:
@@ -48,3 +48,15 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base, "feedstar-work", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def stage_table(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint, computes the plan a single time and
+    stores it compressed; a lost executor re-reads the files instead of
+    recomputing the upstream stages.
+    """
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

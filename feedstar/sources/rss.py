@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedstar.operators.sizing import spread
+
 ITEM_PATTERN = r"(?s)<item(?:\s[^>]*)?>.*?</item\s*>"
 
 ITEM_SCHEMA = "title array<string>, category array<string>, pubDate array<string>, _corrupt_record string"
@@ -29,7 +31,7 @@ SNAPSHOT_KEY = ["snapshot_id", "site", "fetched_at"]
 def split_items(snapshots: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per ``<item>`` element: snapshot columns, ``item_pos`` and ``item_xml``."""
     cols = keep or ["snapshot_id", "batch_id", "site", "fetched_at"]
-    return snapshots.select(
+    return spread(snapshots).select(
         *cols, F.posexplode(F.regexp_extract_all(F.col("xml"), F.lit(ITEM_PATTERN), 0)).alias("item_pos", "item_xml")
     ).withColumn("item_pos", F.col("item_pos").cast("int"))
 
