@@ -38,6 +38,16 @@ PREVIEW_ROWS = 5
 DELETED_SITE_ID = 1
 
 
+def star_base(t: Tables) -> dict[str, DataFrame]:
+    """The folder's star and registry, to attach to a warehouse as run 0."""
+    return {
+        "news_categories": t.news_categories,
+        "news_sites": t.news_sites,
+        "news_facts": t.news_facts,
+        "cursors": t.feed_registry,
+    }
+
+
 def reporting_date(spark: SparkSession) -> dt.date:
     return as_date(spark.conf.get("feedstar.as_of", REPORTING_DATE))
 
@@ -338,15 +348,16 @@ def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Adopt the folder's star and registry as run 0, then append the stored snapshots as run 1."""
+    """Attach the folder's star and registry as run 0, then append the stored snapshots as run 1."""
     from feedstar.plans import loads
     from feedstar.session import new_work_dir
-    from feedstar.sources.warehouse import Warehouse
 
     t = Tables(spark, tables_dir)
-    wh = Warehouse(spark, new_work_dir(spark, "incremental-load"))
-    wh.adopt(t.news_categories, t.news_sites, t.news_facts, t.feed_registry, batch=0)
-    return loads.incremental_load(spark, wh.root, t.feed_snapshots, t.category_aliases, t.allowed_categories, 1)
+    base = star_base(t)
+    return loads.incremental_load(
+        spark, new_work_dir(spark, "incremental-load"), t.feed_snapshots, t.category_aliases, t.allowed_categories, 1,
+        base=base,
+    )
 
 
 def rebuild_star_from_staging(spark: SparkSession, tables_dir: str) -> DataFrame:

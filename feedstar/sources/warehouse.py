@@ -14,6 +14,7 @@ Layout under the warehouse root::
     news_facts/load_batch=N/pub_date=D/
                                     id, category_num, site_num, date_and_time,
                                     date_of_week, item_hash, batch_id
+    runs/load_batch=N/              max_fact_id (highest fact id after the run)
     cursors/load_batch=N/           site, site_ord, url, last_title
     quarantine/load_batch=N/        snapshot_id, site, fetched_at, item_pos, reason
     raw/batch_id=B/                 UTF-8 JSON raw items of fetch batch B
@@ -56,10 +57,13 @@ QUARANTINE = T.StructType([
 # fingerprint lookup of re-read items) prune whole folders.
 SUBPARTITIONS = {"news_facts": ["pub_date"]}
 
+RUNS = T.StructType([T.StructField("max_fact_id", T.LongType())])
+
 STAR_TABLES = {
     "news_categories": NEWS_CATEGORIES,
     "news_sites": NEWS_SITES,
     "news_facts": FACTS,
+    "runs": RUNS,
     "cursors": FEED_REGISTRY,
     "quarantine": QUARANTINE,
 }
@@ -86,11 +90,18 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "p
 
 
 class Warehouse:
-    """Star tables and layers under one root folder (local, HDFS or object store)."""
+    """Star tables and layers under one root folder (local, HDFS or object store).
+
+    ``base`` attaches an existing star in place as completed run 0: a dict with
+    ``news_categories``, ``news_sites``, ``news_facts`` and ``cursors`` (a feed
+    registry). Attached tables are read where they are and never copied; new
+    runs write only under ``root``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.base = self._attached(base) if base else {}
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -101,8 +112,27 @@ class Warehouse:
             empty = empty_frame(self.spark, _with_batch(schema))
             empty.write.mode("ignore").partitionBy(BATCH, *SUBPARTITIONS.get(name, [])).parquet(self.path(name))
 
+    def _attached(self, base: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        zero = F.lit(0).cast("bigint").alias(BATCH)
+        out = {
+            "news_categories": base["news_categories"].select("id", "category", zero),
+            "news_sites": base["news_sites"].select("id", "site", zero),
+            "news_facts": base["news_facts"].select(
+                "id", "category_num", "site_num", "date_and_time", "date_of_week",
+                F.col("date_and_time").cast("date").alias("pub_date"),
+                F.lit(None).cast("string").alias("item_hash"), F.lit(None).cast("bigint").alias("batch_id"), zero,
+            ),
+            "cursors": base["cursors"].select("site", "site_ord", "url", "last_title", zero),
+        }
+        # The attached star's highest fact id, found by one scan when a run needs it.
+        out["runs"] = base["news_facts"].agg(F.max("id").cast("bigint").alias("max_fact_id")).select("max_fact_id", zero)
+        return out
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_with_batch(STAR_TABLES[name])).parquet(self.path(name))
+        stored = self.spark.read.schema(_with_batch(STAR_TABLES[name])).parquet(self.path(name))
+        if name in self.base:
+            return self.base[name].unionByName(stored.filter(F.col(BATCH) > 0))
+        return stored
 
     def completed_batches(self) -> DataFrame:
         """Load runs whose cursor version has been written."""
@@ -133,6 +163,7 @@ class Warehouse:
 
         Adopted facts carry no fingerprints, so items loaded before adoption are
         not recognised again; the registry cursors cut re-read items instead.
+        This copies the star; ``Warehouse(..., base=...)`` attaches it in place.
         """
         self.create()
         self.write("news_categories", categories, batch)
@@ -143,8 +174,13 @@ class Warehouse:
             F.lit(None).cast("string").alias("item_hash"), F.lit(None).cast("bigint").alias("batch_id"),
         )
         self.write("news_facts", adopted, batch)
+        self.write("runs", facts.agg(F.max("id").cast("bigint").alias("max_fact_id")), batch)
         self.write("cursors", registry, batch)
 
+    def last_fact_id(self, batch: int):
+        """Scalar: the highest fact id of completed runs before ``batch`` (0 if none)."""
+        return self.before("runs", batch).select(F.coalesce(F.max("max_fact_id"), F.lit(0)).cast("bigint")).scalar()
+
     def cursors(self, batch: int | None = None) -> DataFrame:
         """The newest completed cursor version (before ``batch`` when given)."""
         versions = self.completed("cursors") if batch is None else self.before("cursors", batch)

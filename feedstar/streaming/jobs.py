@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedstar.plans.jobs import reporting_date
+from feedstar.plans.jobs import reporting_date, star_base
 from feedstar.session import new_work_dir
 from feedstar.sources.tables import Tables
 from feedstar.sources.warehouse import Warehouse
@@ -34,15 +34,14 @@ def stream_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Adopt the folder's star as run 0, then stream its stored snapshots through the incremental load."""
+    """Attach the folder's star as run 0, then stream its stored snapshots through the incremental load."""
     work = new_work_dir(spark, "stream-load")
     t = Tables(spark, tables_dir)
-    wh = Warehouse(spark, f"{work}/warehouse")
-    wh.adopt(t.news_categories, t.news_sites, t.news_facts, t.feed_registry, batch=0)
+    wh = Warehouse(spark, f"{work}/warehouse", base=star_base(t))
     snapshots = load_stream.read_snapshot_stream(spark, tables_dir, "feed_snapshots.parquet")
     checkpoint = f"{work}/checkpoint"
     q = load_stream.start_stream_load(
-        spark, snapshots, wh.root, t.category_aliases, t.allowed_categories, checkpoint, reporting_date(spark)
+        spark, snapshots, wh, t.category_aliases, t.allowed_categories, checkpoint, reporting_date(spark)
     )
     q.awaitTermination()
     return load_stream.stream_facts(wh, 1)
