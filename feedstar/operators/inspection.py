@@ -61,3 +61,8 @@ LEFT JOIN (SELECT id, min(site) AS site FROM news_sites GROUP BY id) s ON s.id =
 PREVIEW_ROWS_SQL = """
 SELECT * FROM news_facts ORDER BY id LIMIT 5 OFFSET 5
 """
+
+
+def sort_mart(mart: DataFrame, keys: list[str]) -> DataFrame:
+    """A mart in a fixed final order; sort only at the end, never inside the plan."""
+    return mart.orderBy(*keys)
