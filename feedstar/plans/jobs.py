@@ -417,8 +417,8 @@ def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     sites, facts = quality.cascade_delete(t.news_facts, t.news_sites, DELETED_SITE_ID)
     root = new_work_dir(spark, "cascade-delete")
-    sites.write.mode("overwrite").parquet(f"{root}/news_sites")
-    facts.write.mode("overwrite").parquet(f"{root}/news_facts")
+    sites.write.parquet(f"{root}/news_sites")
+    facts.write.parquet(f"{root}/news_facts")
     return spark.read.parquet(f"{root}/news_facts")
 
 

@@ -7,8 +7,9 @@ neither loses nor double-counts rows. No watermark is set, so facts arriving
 long after their date, or dated in the future, still count. The state holds one
 row per category and day, independent of the fact volume.
 
-Each trigger emits the complete (small) result and ``foreachBatch`` overwrites
-the stored result with it, which is idempotent if a trigger is retried.
+Each trigger emits the complete (small) result and ``foreachBatch`` stores it
+as partition ``epoch=<micro-batch id>``; a retried trigger replaces only its own
+epoch, and :func:`read_latest` returns the newest complete result.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedstar.functions.dates import not_after, pub_date
 from feedstar.operators import marts
 from feedstar.sources.schemas import NEWS_FACTS
+from feedstar.sources.warehouse import write_partitions
 
 
 def read_fact_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", files_per_trigger: int | None = None) -> DataFrame:
@@ -38,18 +40,30 @@ def daily_count_stream(facts: DataFrame) -> DataFrame:
     )
 
 
-def _overwrite(path: str):
+def store_epoch(result: DataFrame, path: str, epoch_id: int) -> None:
+    """Store one trigger's complete result as partition ``epoch=epoch_id``."""
+    write_partitions(result.withColumn("epoch", F.lit(epoch_id).cast("bigint")), path, "epoch")
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest stored result (the highest epoch), without its epoch column."""
+    stored = spark.read.parquet(path)
+    newest = stored.select(F.max("epoch")).scalar()
+    return stored.filter(F.col("epoch") == newest).drop("epoch")
+
+
+def _store(path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        store_epoch(batch, path, epoch_id)
 
     return write
 
 
 def start_daily_counts(facts: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``(category_num, pub_date, news_count)`` over all facts stored at ``out_path``."""
+    """Keep ``(category_num, pub_date, news_count)`` over all facts, stored per epoch at ``out_path``."""
     writer = (
         daily_count_stream(facts).writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint).foreachBatch(_overwrite(out_path))
+        .option("checkpointLocation", checkpoint).foreachBatch(_store(out_path))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -72,7 +86,7 @@ def start_category_summary(
     )
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
-        marts.mart_category_summary(batch, categories, as_of).write.mode("overwrite").parquet(out_path)
+        store_epoch(marts.mart_category_summary(batch, categories, as_of), out_path, epoch_id)
 
     writer = (
         per_day.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(refresh)

@@ -18,7 +18,7 @@ def stream_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = fact_streams.read_fact_stream(spark, tables_dir, "news_facts.parquet")
     q = fact_streams.start_daily_counts(stream, f"{work}/result", f"{work}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/result")
+    return fact_streams.read_latest(spark, f"{work}/result")
 
 
 def stream_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def stream_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         stream, t.news_categories, reporting_date(spark), f"{work}/result", f"{work}/checkpoint"
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/result")
+    return fact_streams.read_latest(spark, f"{work}/result")
 
 
 def stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def test_daily_counts_stream_with_restart(spark, sf001, tmp_path):
     pq.write_table(table.slice(2 * half, table.num_rows), f"{landing}/part-002.parquet")
     fs.start_daily_counts(fs.read_fact_stream(spark, str(landing), files_per_trigger=1), out, ckpt).awaitTermination()
     want = fm.daily_counts(Tables(spark, sf001).news_facts)
-    assert _rows(spark.read.parquet(out).select("category_num", "pub_date", "news_count")) == _rows(want)
+    assert _rows(fs.read_latest(spark, out).select("category_num", "pub_date", "news_count")) == _rows(want)
 
 
 def test_category_summary_stream(spark, sf001, tmp_path):
@@ -49,6 +49,6 @@ def test_category_summary_stream(spark, sf001, tmp_path):
         fs.read_fact_stream(spark, str(landing), files_per_trigger=1), t.news_categories, as_of, out, str(tmp_path / "ck")
     ).awaitTermination()
     want = marts.mart_category_summary(marts.mart_summary(t.news_facts, t.news_categories, as_of), t.news_categories, as_of)
-    got = spark.read.parquet(out)
+    got = fs.read_latest(spark, out)
     assert _rows(got.select(*want.columns).withColumn("avg_per_day", F.round("avg_per_day", 9))) == _rows(
         want.withColumn("avg_per_day", F.round("avg_per_day", 9)))
