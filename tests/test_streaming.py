@@ -52,3 +52,46 @@ def test_category_summary_stream(spark, sf001, tmp_path):
     got = fs.read_latest(spark, out)
     assert _rows(got.select(*want.columns).withColumn("avg_per_day", F.round("avg_per_day", 9))) == _rows(
         want.withColumn("avg_per_day", F.round("avg_per_day", 9)))
+
+
+def test_stream_load_restart_equals_one_load(spark, odd, tmp_path):
+    from feedstar.plans.jobs import star_base
+    from feedstar.sources.warehouse import Warehouse
+    from feedstar.streaming import load as ls
+    from tests import brute
+
+    import pyarrow.compute as pc
+
+    table = pq.read_table(f"{odd}/feed_snapshots.parquet").sort_by([("fetched_at", "ascending"), ("snapshot_id", "ascending")])
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Each landed file holds whole fetch runs, as a fetcher writes them.
+    runs = sorted(set(table.column("fetched_at").to_pylist()))
+    cut1, cut2 = runs[len(runs) // 3], runs[2 * len(runs) // 3]
+    ts = table.column("fetched_at")
+    parts = [
+        table.filter(pc.less(ts, cut1)),
+        table.filter(pc.and_(pc.greater_equal(ts, cut1), pc.less(ts, cut2))),
+        table.filter(pc.greater_equal(ts, cut2)),
+    ]
+    t = Tables(spark, odd)
+    wh = Warehouse(spark, str(tmp_path / "wh"), base=star_base(t))
+    ckpt = str(tmp_path / "ckpt")
+
+    def run():
+        stream = ls.read_snapshot_stream(spark, str(landing), files_per_trigger=1)
+        ls.start_stream_load(spark, stream, wh, t.category_aliases, t.allowed_categories, ckpt,
+                             reporting_date(spark)).awaitTermination()
+
+    pq.write_table(parts[0], f"{landing}/part-000.parquet")
+    run()
+    # The job stops; two more files land and the stream resumes from its checkpoint.
+    pq.write_table(parts[1], f"{landing}/part-001.parquet")
+    pq.write_table(parts[2], f"{landing}/part-002.parquet")
+    run()
+    cols = ["id", "category_num", "category", "site_num", "site", "date_and_time", "date_of_week"]
+    got = sorted(tuple(r[c] for c in cols) for r in ls.stream_facts(wh, 1).collect())
+    assert got == sorted(brute.incremental_load(odd))
+    assert sorted(r[0] for r in wh.completed_batches().collect()) == [0, 1, 2, 3]
+    # A new checkpoint continues after the newest run instead of reusing run ids.
+    assert ls.batch_base(spark, wh, str(tmp_path / "ckpt2")) == 4
