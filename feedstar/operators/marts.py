@@ -117,43 +117,56 @@ def mart_weekday(summary: DataFrame, categories: DataFrame) -> DataFrame:
 def mart_category_report(summary: DataFrame, categories: DataFrame, sites: DataFrame, as_of: dt.date) -> DataFrame:
     """The one-row-per-category report: totals, averages, busiest day, per-site and per-weekday counts.
 
-    Per-site counts are maps keyed by site id, so the schema does not change when
-    a site is added. Each map holds one entry per site, bounded by the site
-    dimension, never by the fact count.
+    One ``GROUPING SETS`` aggregate rolls the summary up per category, per
+    (category, site), per (category, day) and per (category, weekday) in a single
+    pass, and one conditional aggregate per category assembles the row, so the
+    fact table is scanned once. Per-site counts are maps keyed by site id (the
+    schema does not change when a site is added); each map holds at most one
+    entry per site, bounded by the site dimension, never by the fact count.
     """
-    cat = _category_rollup(summary, as_of)
-    peak = _peak(summary)
-    known_sites = broadcast_if_small(sites.select(F.col("id").alias("site_num")).distinct())
-    per_site = (
-        summary.join(known_sites, "site_num", "left_semi")
-        .groupBy("category_num", "site_num")
-        .agg(
-            F.sum("n").cast("bigint").alias("all"),
-            F.sum(F.when(_recent(as_of, 2), F.col("n")).otherwise(0)).cast("bigint").alias("last"),
-        )
-        .groupBy("category_num")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("site_num", "all"))).alias("site_all"),
-            F.map_from_entries(F.collect_list(F.struct("site_num", "last"))).alias("site_last_day"),
-        )
+    recent2 = F.when(_recent(as_of, 2), F.col("n")).otherwise(0)
+    rolled = summary.groupingSets(
+        [["category_num"], ["category_num", "site_num"], ["category_num", "pub_date"], ["category_num", "date_of_week"]],
+        "category_num", "site_num", "pub_date", "date_of_week",
+    ).agg(
+        F.sum("n").alias("n"),
+        F.sum(recent2).alias("n_last"),
+        F.min("pub_date").alias("first"),
+        F.grouping_id().alias("gid"),
     )
-    weekdays = summary.groupBy("category_num").agg(
-        *[F.sum(F.when(F.col("date_of_week") == tok, F.col("n")).otherwise(0)).cast("bigint").alias(name)
-          for name, tok in WEEKDAY_COLUMNS]
+    # grouping_id bits follow the column order (category, site, day, weekday); 1 = rolled up.
+    per_cat, per_site, per_day, per_weekday = 0b0111, 0b0011, 0b0101, 0b0110
+    known = broadcast_if_small(sites.select(F.col("id").alias("site_num"), F.lit(True).alias("_known")).distinct())
+    rolled = rolled.join(known, "site_num", "left")
+
+    def is_(grouping):
+        return F.col("gid") == grouping
+
+    site_entry = F.when(is_(per_site) & F.col("_known").isNotNull(), F.struct("site_num", F.col("n").alias("v")))
+    site_last = F.when(is_(per_site) & F.col("_known").isNotNull(), F.struct("site_num", F.col("n_last").alias("v")))
+    cat = rolled.groupBy("category_num").agg(
+        F.max(F.when(is_(per_cat), F.col("n"))).alias("news_all"),
+        F.max(F.when(is_(per_cat), F.col("n_last"))).alias("news_last_day"),
+        F.max(F.when(is_(per_cat), F.col("first"))).alias("_first"),
+        F.max(F.when(is_(per_day), F.struct("n", "pub_date"))).alias("_best"),
+        F.map_from_entries(F.collect_list(site_entry)).alias("site_all"),
+        F.map_from_entries(F.collect_list(site_last)).alias("site_last_day"),
+        *[F.sum(F.when(is_(per_weekday) & (F.col("date_of_week") == tok), F.col("n")).otherwise(0)).alias(name)
+          for name, tok in WEEKDAY_COLUMNS],
     )
-    empty_map = F.create_map().cast("map<bigint,bigint>")
-    joined = cat.join(peak, "category_num").join(per_site, "category_num", "left").join(weekdays, "category_num")
-    return _label_categories(joined, categories).select(
+    # One row per category: a global window for the span is cheap.
+    days = F.datediff(F.lit(as_of), F.min("_first").over(Window.partitionBy())) + 1
+    return _label_categories(cat, categories).select(
         "id",
         "category",
         F.col("news_all").cast("bigint").alias("news_all"),
         F.col("news_last_day").cast("bigint").alias("news_last_day"),
-        "avg_per_day",
-        "peak_day",
-        "peak_count",
-        F.coalesce("site_all", empty_map).alias("site_all"),
-        F.coalesce("site_last_day", empty_map).alias("site_last_day"),
-        *[name for name, _ in WEEKDAY_COLUMNS],
+        (F.col("news_all") / days).cast("double").alias("avg_per_day"),
+        F.col("_best.pub_date").alias("peak_day"),
+        F.col("_best.n").cast("bigint").alias("peak_count"),
+        F.col("site_all").cast("map<bigint,bigint>").alias("site_all"),
+        F.col("site_last_day").cast("map<bigint,bigint>").alias("site_last_day"),
+        *[F.col(name).cast("bigint").alias(name) for name, _ in WEEKDAY_COLUMNS],
     )
 
 
