@@ -175,3 +175,38 @@ SELECT batch_id, site, item_pos, title, pubdate,
 FROM (SELECT DISTINCT * FROM news_items)
 WHERE title IS NULL OR (""" + pubdate_sql("pubdate") + """) IS NULL
 """
+
+
+def publication_lag_report(items: DataFrame) -> DataFrame:
+    """Per site: how far behind (or ahead of) the fetch clock publishers print their dates.
+
+    Over distinct staged items with a readable pubDate: ``ahead`` items are dated
+    after their fetch (publisher clock ahead), ``fresh`` within 24 hours before
+    it, ``late_1_7d`` one to seven days before, ``late_over_7d`` older still.
+    Wall clocks are compared as printed, with no zone shift, like the marts.
+    """
+    ts, ok = parse_pubdate_columns(F.col("pubdate"))
+    lag = F.timestamp_diff("SECOND", F.col("_ts"), F.col("fetched_at"))
+    day = 86400
+    rows = distinct_items(items).withColumn("_ts", F.when(ok, ts))
+    return rows.groupBy("site").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count("_ts").alias("dated"),
+        F.count_if(lag < 0).alias("ahead"),
+        F.count_if((lag >= 0) & (lag < day)).alias("fresh"),
+        F.count_if((lag >= day) & (lag < 7 * day)).alias("late_1_7d"),
+        F.count_if(lag >= 7 * day).alias("late_over_7d"),
+    )
+
+
+PUBLICATION_LAG_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT ON (batch_id, site, item_pos) * FROM news_items),
+t AS (SELECT site, fetched_at, """ + pubdate_sql("pubdate") + """ AS ts FROM d)
+SELECT site, count(*)::BIGINT AS items, count(ts)::BIGINT AS dated,
+       count(*) FILTER (WHERE epoch(fetched_at) - epoch(ts) < 0)::BIGINT AS ahead,
+       count(*) FILTER (WHERE epoch(fetched_at) - epoch(ts) >= 0 AND epoch(fetched_at) - epoch(ts) < 86400)::BIGINT AS fresh,
+       count(*) FILTER (WHERE epoch(fetched_at) - epoch(ts) >= 86400 AND epoch(fetched_at) - epoch(ts) < 604800)::BIGINT
+         AS late_1_7d,
+       count(*) FILTER (WHERE epoch(fetched_at) - epoch(ts) >= 604800)::BIGINT AS late_over_7d
+FROM t GROUP BY site
+"""

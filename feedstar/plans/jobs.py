@@ -228,6 +228,10 @@ def item_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.fingerprint_items(Tables(spark, tables_dir).news_items)
 
 
+def publication_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.publication_lag_report(Tables(spark, tables_dir).news_items)
+
+
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staging.profile_columns(Tables(spark, tables_dir).news_items)
 

@@ -46,6 +46,7 @@ PAIRS = {
     "unseen_items": (jobs.unseen_items, staging.UNSEEN_ITEMS_SQL),
     "read_staging": (jobs.read_staging, staging.READ_STAGING_SQL),
     "profile_columns": (jobs.profile_columns, staging.PROFILE_COLUMNS_SQL),
+    "publication_lag_report": (jobs.publication_lag_report, staging.PUBLICATION_LAG_REPORT_SQL),
     "build_category_dimension": (jobs.build_category_dimension, keys.BUILD_CATEGORY_DIMENSION_SQL),
     "build_site_dimension": (jobs.build_site_dimension, keys.BUILD_SITE_DIMENSION_SQL),
     "encode_keys": (jobs.encode_keys, keys.ENCODE_KEYS_SQL),
