@@ -64,10 +64,20 @@ def dedup_snapshot_items(items: DataFrame) -> DataFrame:
     return items.repartition("snapshot_id").dropDuplicates(["snapshot_id", "item_pos"])
 
 
-def parse_items(snapshots: DataFrame) -> DataFrame:
-    """Distinct snapshots split into items with their first title, category and pubDate."""
+def parse_items(snapshots: DataFrame, with_raw: bool = False) -> DataFrame:
+    """Distinct snapshots split into items with their first title, category and pubDate.
+
+    ``with_raw`` also keeps each item's tag-free text (``item_text``) and source
+    XML (``item_xml``), so one pass over the documents feeds both the raw layer
+    and the load.
+    """
     items = split_items(snapshots.filter(F.col("xml").isNotNull()))
-    parsed = parse_item_fields(items).drop("item_xml")
+    parsed = parse_item_fields(items)
+    if with_raw:
+        text = F.when(~F.col("malformed"), F.xpath_string(F.col("item_xml"), F.lit("string(/item)")))
+        parsed = parsed.withColumn("item_text", text)
+    else:
+        parsed = parsed.drop("item_xml")
     return dedup_snapshot_items(parsed)
 
 
