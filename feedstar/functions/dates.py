@@ -71,8 +71,8 @@ def pub_date(ts: Column) -> Column:
 
 
 def day_start(day: _dt.date) -> Column:
-    """Midnight at the start of ``day`` as a timestamp_ntz literal."""
-    return F.lit(_dt.datetime(day.year, day.month, day.day))
+    """Midnight at the start of ``day`` as a timestamp_ntz literal, independent of any time zone."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def date_range_filter(ts: Column, first: _dt.date, last: _dt.date) -> Column:

@@ -35,7 +35,7 @@ def staged_items_from_column_json(spark: SparkSession, path: str, batch_id: int,
     rows = read_column_json(spark, path)
     return rows.select(
         F.lit(batch_id).cast("bigint").alias("batch_id"),
-        F.lit(fetched_at).cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(str(fetched_at)).cast("timestamp_ntz").alias("fetched_at"),
         "site",
         F.col("row_index").alias("item_pos"),
         "title",

@@ -123,3 +123,17 @@ def test_counts_roll_up_to_category_totals(spark, sf001):
         col = "news_all" if "news_all" in rolled.columns else "news_count"
         sums = {r[0]: r[1] for r in rolled.groupBy("category_num").agg(F.sum(col)).collect()}
         assert sums == totals
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from feedstar.plans import jobs
+
+    before = sorted(tuple(r) for r in jobs.mart_category_summary(spark, sf001).collect())
+    recent = jobs.recent_facts(spark, sf001).count()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(tuple(r) for r in jobs.mart_category_summary(spark, sf001).collect()) == before
+        assert jobs.recent_facts(spark, sf001).count() == recent
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
