@@ -39,10 +39,17 @@ def compute_marts(facts: DataFrame, categories: DataFrame, sites: DataFrame, as_
 
 
 def refresh_marts(
-    spark: SparkSession, facts: DataFrame, categories: DataFrame, sites: DataFrame, as_of: dt.date, marts_root: str
+    spark: SparkSession, facts: DataFrame | None, categories: DataFrame, sites: DataFrame, as_of: dt.date,
+    marts_root: str, summary: DataFrame | None = None,
 ) -> DataFrame:
-    """Compute and store the five marts for ``as_of``; returns ``(mart, as_of, rows)`` read back."""
-    summary = marts.mart_summary(facts, categories, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    """Compute and store the five marts for ``as_of``; returns ``(mart, as_of, rows)`` read back.
+
+    ``summary`` (remaining facts counted per category, site, day and weekday, as
+    kept by the warehouse) replaces the scan of ``facts``.
+    """
+    if summary is None:
+        summary = marts.mart_summary(facts, categories, as_of)
+    summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, df in compute_marts(facts, categories, sites, as_of, summary).items():
             write_partitions(df.withColumn("as_of", F.lit(as_of)), f"{marts_root}/{name}", "as_of")

@@ -14,6 +14,8 @@ Layout under the warehouse root::
     news_facts/load_batch=N/pub_date=D/
                                     id, category_num, site_num, date_and_time,
                                     date_of_week, item_hash, batch_id
+    fact_summary/load_batch=N/      category_num, site_num, pub_date, date_of_week, n
+                                    (the run's facts counted per category, site, day, weekday)
     runs/load_batch=N/              max_fact_id (highest fact id after the run)
     cursors/load_batch=N/           site, site_ord, url, last_title
     quarantine/load_batch=N/        snapshot_id, site, fetched_at, item_pos, reason
@@ -59,10 +61,19 @@ SUBPARTITIONS = {"news_facts": ["pub_date"]}
 
 RUNS = T.StructType([T.StructField("max_fact_id", T.LongType())])
 
+FACT_SUMMARY = T.StructType([
+    T.StructField("category_num", T.LongType()),
+    T.StructField("site_num", T.LongType()),
+    T.StructField("pub_date", T.DateType()),
+    T.StructField("date_of_week", T.StringType()),
+    T.StructField("n", T.LongType()),
+])
+
 STAR_TABLES = {
     "news_categories": NEWS_CATEGORIES,
     "news_sites": NEWS_SITES,
     "news_facts": FACTS,
+    "fact_summary": FACT_SUMMARY,
     "runs": RUNS,
     "cursors": FEED_REGISTRY,
     "quarantine": QUARANTINE,
@@ -89,6 +100,13 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "p
     )
 
 
+def summarize_facts(facts: DataFrame) -> DataFrame:
+    """Facts counted per category, site, calendar day and printed weekday."""
+    return facts.groupBy(
+        "category_num", "site_num", F.col("date_and_time").cast("date").alias("pub_date"), "date_of_week"
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
 class Warehouse:
     """Star tables and layers under one root folder (local, HDFS or object store).
 
@@ -174,9 +192,33 @@ class Warehouse:
             F.lit(None).cast("string").alias("item_hash"), F.lit(None).cast("bigint").alias("batch_id"),
         )
         self.write("news_facts", adopted, batch)
+        self.write("fact_summary", summarize_facts(adopted), batch)
         self.write("runs", facts.agg(F.max("id").cast("bigint").alias("max_fact_id")), batch)
         self.write("cursors", registry, batch)
 
+    def summarize_base(self) -> None:
+        """Store the attached star's fact summary as run 0, once (one scan of its facts)."""
+        self.create()
+        stored = self.spark.read.schema(_with_batch(FACT_SUMMARY)).parquet(self.path("fact_summary"))
+        if "news_facts" in self.base and stored.filter(F.col(BATCH) == 0).isEmpty():
+            self.write("fact_summary", summarize_facts(self.base["news_facts"]), 0)
+
+    def mart_summary(self, categories: DataFrame | None = None, as_of=None) -> DataFrame:
+        """Completed runs' fact summaries combined: the input every mart rolls up from.
+
+        Optionally limited to dates up to ``as_of`` and to ids of ``categories``.
+        Its size is bounded by categories x sites x days x weekday tokens.
+        """
+        rows = self.completed("fact_summary")
+        if as_of is not None:
+            rows = rows.filter(F.col("pub_date") <= F.lit(as_of))
+        if categories is not None:
+            from feedstar.operators.sizing import broadcast_if_small
+
+            known = broadcast_if_small(categories.select(F.col("id").alias("category_num")).distinct())
+            rows = rows.join(known, "category_num", "left_semi")
+        return rows.groupBy("category_num", "site_num", "pub_date", "date_of_week").agg(F.sum("n").alias("n"))
+
     def last_fact_id(self, batch: int):
         """Scalar: the highest fact id of completed runs before ``batch`` (0 if none)."""
         return self.before("runs", batch).select(F.coalesce(F.max("max_fact_id"), F.lit(0)).cast("bigint")).scalar()
