@@ -66,3 +66,17 @@ def stored_mart_counts(spark: SparkSession, marts_root: str, as_of: dt.date) ->
             F.lit(name).alias("mart"), F.lit(as_of).alias("as_of"), "rows")
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+def refresh_warehouse_marts(spark: SparkSession, warehouse, as_of: dt.date) -> DataFrame:
+    """Store the five marts of a warehouse's completed runs for ``as_of``.
+
+    The marts roll up from the per-run fact summaries the loads keep, so a refresh
+    reads a table bounded by categories x sites x days x weekday tokens instead of
+    scanning every fact.
+    """
+    cats = warehouse.dimension("news_categories")
+    return refresh_marts(
+        spark, None, cats, warehouse.dimension("news_sites"), as_of, warehouse.path("marts"),
+        summary=warehouse.mart_summary(cats, as_of),
+    )
