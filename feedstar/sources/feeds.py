@@ -10,9 +10,6 @@ status is 200, and the error text when the request failed.
 from __future__ import annotations
 
 import datetime as dt
-import urllib.error
-import urllib.request
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,26 +20,30 @@ FETCH_SCHEMA = (
 )
 
 
-def _fetch_one(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            status = getattr(resp, "status", None) or 200
-            body = resp.read()
-        text = body.decode("utf-8", errors="replace") if status == 200 else None
-        return status, text, None
-    except urllib.error.HTTPError as e:
-        return e.code, None, str(e)
-    except Exception as e:  # any network or decoding failure is recorded, not raised
-        return None, None, f"{type(e).__name__}: {e}"
-
-
 def fetch_feeds(registry: DataFrame, fetched_at: dt.datetime, partitions: int | None = None, timeout: float = 10.0) -> DataFrame:
     """One snapshot row per registered feed; all rows of a run share ``fetched_at``."""
     n = partitions or max(1, registry.sparkSession.sparkContext.defaultParallelism)
 
     def fetch(batches):
+        # Defined here so that it ships to executors by value: workers need only
+        # the standard library and pandas, not this package.
+        import urllib.error
+        import urllib.request
+
+        def fetch_one(url):
+            try:
+                with urllib.request.urlopen(url, timeout=timeout) as resp:
+                    status = getattr(resp, "status", None) or 200
+                    body = resp.read()
+                text = body.decode("utf-8", errors="replace") if status == 200 else None
+                return status, text, None
+            except urllib.error.HTTPError as e:
+                return e.code, None, str(e)
+            except Exception as e:  # any network or decoding failure is recorded, not raised
+                return None, None, f"{type(e).__name__}: {e}"
+
         for pdf in batches:
-            rows = [_fetch_one(u, timeout) for u in pdf["url"]]
+            rows = [fetch_one(u) for u in pdf["url"]]
             yield pd.DataFrame({
                 "site": pdf["site"],
                 "site_ord": pdf["site_ord"],
