@@ -332,10 +332,21 @@ def feed_fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cur.feed_fetch_report(Tables(spark, tables_dir).feed_snapshots)
 
 
+def _parsed_once(spark: SparkSession, snapshots: DataFrame, label: str) -> DataFrame:
+    """Parsed items stored once, for jobs that read them in several branches.
+
+    Each branch prunes different columns, so Spark would otherwise parse every
+    document once per branch.
+    """
+    from feedstar.session import stage_table
+
+    return stage_table(spark, rss.parse_items(snapshots), label)
+
+
 def snapshot_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     snaps = t.feed_snapshots
-    return cur.snapshot_item_counts(snaps, rss.parse_items(snaps), t.feed_registry)
+    return cur.snapshot_item_counts(snaps, _parsed_once(spark, snaps, "parsed-items"), t.feed_registry)
 
 
 # -- jobs that store results -------------------------------------------------
@@ -404,7 +415,7 @@ def write_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Tables(spark, tables_dir)
     snaps = t.feed_snapshots
-    items = rss.parse_items(snaps)
+    items = _parsed_once(spark, snaps, "parsed-items")
     kept = cur.cut_at_cursor(items, cur.snapshot_cursors(snaps, items, t.feed_registry))
     path = new_work_dir(spark, "staging")
     loads.write_staging(loads.staged_items(kept), path)
