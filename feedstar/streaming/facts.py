@@ -94,3 +94,28 @@ def start_category_summary(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def start_category_report(
+    facts: DataFrame, categories: DataFrame, sites: DataFrame, as_of: dt.date, out_path: str, checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the one-row-per-category report for ``as_of`` current as facts stream in.
+
+    The state is the marts' shared summary (remaining facts per category, site,
+    day and weekday token), bounded by the dimensions and the calendar; every
+    trigger rolls the report up from it and stores it as a new epoch.
+    """
+    known = F.broadcast(categories.select(F.col("id").alias("category_num")).distinct())
+    remaining = facts.filter(not_after(F.col("date_and_time"), as_of)).join(known, "category_num", "left_semi")
+    summary = remaining.groupBy(
+        "category_num", "site_num", pub_date(F.col("date_and_time")).alias("pub_date"), "date_of_week"
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+    def refresh(batch: DataFrame, epoch_id: int) -> None:
+        store_epoch(marts.mart_category_report(batch, categories, sites, as_of), out_path, epoch_id)
+
+    writer = summary.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(refresh)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

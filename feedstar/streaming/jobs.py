@@ -45,3 +45,15 @@ def stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     q.awaitTermination()
     return load_stream.stream_facts(wh, 1)
+
+
+def stream_mart_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one-row-per-category report maintained by a stream over the fact table."""
+    work = new_work_dir(spark, "stream-category-report")
+    t = Tables(spark, tables_dir)
+    stream = fact_streams.read_fact_stream(spark, tables_dir, "news_facts.parquet")
+    q = fact_streams.start_category_report(
+        stream, t.news_categories, t.news_sites, reporting_date(spark), f"{work}/result", f"{work}/checkpoint"
+    )
+    q.awaitTermination()
+    return fact_streams.read_latest(spark, f"{work}/result")

@@ -95,3 +95,20 @@ def test_stream_load_restart_equals_one_load(spark, odd, tmp_path):
     assert sorted(r[0] for r in wh.completed_batches().collect()) == [0, 1, 2, 3]
     # A new checkpoint continues after the newest run instead of reusing run ids.
     assert ls.batch_base(spark, wh, str(tmp_path / "ckpt2")) == 4
+
+
+def test_category_report_stream(spark, sf001, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _land(sf001, str(landing), 3)
+    t = Tables(spark, sf001)
+    as_of = reporting_date(spark)
+    out = str(tmp_path / "out")
+    fs.start_category_report(
+        fs.read_fact_stream(spark, str(landing), files_per_trigger=1), t.news_categories, t.news_sites, as_of, out,
+        str(tmp_path / "ck"),
+    ).awaitTermination()
+    want = marts.mart_category_report(marts.mart_summary(t.news_facts, t.news_categories, as_of), t.news_categories,
+                                      t.news_sites, as_of)
+    got = fs.read_latest(spark, out).select(*want.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
