@@ -22,3 +22,20 @@ def test_column_json_round_trip(spark, tmp_path):
         (1, "B & C", "", "Thu, 29 Dec 2022 09:00:00 GMT", "Лента", 3),
         (2, None, "Спорт", None, "ТАСС", 3),
     ]
+
+
+def test_registry_json_keeps_key_order(spark, tmp_path):
+    from feedstar.sources.registry import read_registry, read_registry_json
+
+    # An invented registry file: site -> [url, saved cursor].
+    text = ('{"Северный Вестник": ["https://north.example/rss", ""], '
+            '"NORTH WIRE": ["https://wire.example/rss", "Последний заголовок"], '
+            '"ТРИ РЕКИ": ["https://rivers.example/rss", ""]}')
+    (tmp_path / "sites.json").write_text(text, encoding="utf-8")
+    reg = read_registry_json(spark, str(tmp_path / "sites.json"))
+    rows = sorted((r["site_ord"], r["site"], r["url"], r["last_title"]) for r in reg.collect())
+    assert rows == [(0, "Северный Вестник", "https://north.example/rss", ""),
+                    (1, "NORTH WIRE", "https://wire.example/rss", "Последний заголовок"),
+                    (2, "ТРИ РЕКИ", "https://rivers.example/rss", "")]
+    loaded = {r["site"]: (r["cursor"], r["loaded"]) for r in read_registry(reg).collect()}
+    assert loaded["NORTH WIRE"] == ("Последний заголовок", True) and loaded["ТРИ РЕКИ"] == (None, False)
