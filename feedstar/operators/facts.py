@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from feedstar.functions.dates import date_range_filter, not_after, pub_date, weekday_of_date
 
-FACT_COLUMNS = ["id", "category_num", "site_num", "date_and_time", "date_of_week"]
-
 
 def recent_days(facts: DataFrame, as_of: dt.date, n: int = 2) -> DataFrame:
     """Facts dated within the ``n`` calendar days that end at ``as_of``, rows unchanged."""
