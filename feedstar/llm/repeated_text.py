@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from feedstar.llm.corpus import read_table
 from feedstar.llm.similar_texts import INVERSE, ODD, mix, powers
+from feedstar.operators.sizing import broadcast_if_small
 from feedstar.session import stage_table
 
 LENGTH = 100
@@ -142,13 +143,20 @@ def find_repeats(stretches: DataFrame) -> DataFrame:
     size = stretches.groupBy("mark").agg(F.sum(F.octet_length("stretch")).alias("size"))
     total = size.agg(F.sum("size")).first()[0] or 0
     shards = max(1, -(-total // SHARD_BYTES))
-    large = F.col("size") > SHARD_BYTES
+    # At most one landmark per SHARD_BYTES of text is large, so the text itself need not be joined.
+    crowded = broadcast_if_small(size.where(F.col("size") > SHARD_BYTES))
+    large = F.col("size").isNotNull()
     part = F.pmod(F.xxhash64("doc_id", "start"), F.ceil(2 * F.col("size") / SHARD_BYTES))
-    dealt = stretches.join(size, "mark").withColumn("large", large)
+    dealt = stretches.join(crowded, "mark", "left").withColumn("large", large)
     dealt = dealt.withColumn("shard", F.when(large, F.xxhash64("mark", part)).otherwise(F.pmod(F.xxhash64("mark"), F.lit(shards))))
 
     def repeats(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "tag", "start"]).reset_index(drop=True)
+        # Of equal stretches only the first needs sorting; all others repeat it as a whole.
+        copied = rows.duplicated(["mark", "stretch"])
+        copies = rows[copied]
+        whole = pd.DataFrame({"doc_id": copies["doc_id"], "tag": copies["tag"], "first": copies["start"], "last": copies["start"] + copies["stretch"].map(len) - LENGTH, "string": None})
+        rows = rows[~copied].reset_index(drop=True)
         lengths = rows["stretch"].map(len).to_numpy()
         begin = np.cumsum(lengths) - lengths
         count = lengths - LENGTH + 1
@@ -165,12 +173,12 @@ def find_repeats(stretches: DataFrame) -> DataFrame:
         at, start = row[edge[keep]], rows["start"].to_numpy()
         out = pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[at], "tag": rows["tag"].to_numpy()[at], "first": start[at] + inside[edge[keep]], "last": start[at] + inside[last[keep]], "string": None})
         if not rows["large"].any():
-            return out
+            return pd.concat([whole, out])
         open_ = np.flatnonzero(~repeated & rows["large"].to_numpy()[row])
         at, offset = row[open_], (begin[row] + inside)[open_]
         place = start[at] + inside[open_]
         more = pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[at], "tag": rows["tag"].to_numpy()[at], "first": place, "last": place, "string": [joined[i : i + LENGTH] for i in offset.tolist()]})
-        return pd.concat([out, more])
+        return pd.concat([whole, out, more])
 
     found = stage_table(spark, dealt.groupBy("shard").applyInPandas(repeats, REPEATS), "repeats")
     place = F.struct("doc_id", "tag", "first")
@@ -242,7 +250,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ``n_chars``, where there is such a column, follows the new text. A character that a cut
     went through is lost as a whole.
     """
-    found = remove_repeats(docs).where("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"), "kept").dropDuplicates(["_id", "_tag"])
+    found = remove_repeats(docs).where("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"), F.col("kept").alias("_kept")).dropDuplicates(["_id", "_tag"])
     same = docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_tag"))
 
     @F.pandas_udf("string")
@@ -250,7 +258,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return kept.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
 
     cut = F.col("_tag").isNotNull()
-    joined = docs.join(found, same, "left").where(~cut | (F.octet_length("kept") > 0))
-    text = F.when(cut, decode("kept")).otherwise(docs["text"])
+    joined = docs.join(found, same, "left").where(~cut | (F.octet_length("_kept") > 0))
+    text = F.when(cut, decode("_kept")).otherwise(docs["text"])
     changed = {"text": text} | ({"n_chars": F.when(cut, F.length(text)).otherwise(docs["n_chars"]).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
     return joined.select([changed[c].alias(c) if c in changed else docs[c] for c in docs.columns])
