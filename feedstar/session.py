@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -30,14 +31,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is only read. When it
-    is unset (a local run or a test), a private folder is created and set once.
+    On a cluster this setting points at shared storage and is only read. A local
+    session without it gets a private folder once; any other master needs the
+    setting, because executors do not see each other's folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current is None:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if current is None:
+            if not re.fullmatch(r"local(\[.*\])?", sc.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             current = tempfile.mkdtemp(prefix="feedstar-checkpoints-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir()

@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from feedstar.operators.sizing import spread
 
-ITEM_PATTERN = r"(?s)<item(?:\s[^>]*)?>.*?</item\s*>"
+# An <item> element, self-closing or not. Comments and CDATA sections count as units, so an
+# item tag inside one neither opens nor closes an item; units outside items match too and
+# are dropped by ``item_elements``.
+ITEM_PATTERN = (
+    r"(?s)<!--.*?-->|<item(?:\s[^>]*)?/>"
+    r"|<item(?:\s[^>]*)?>(?:[^<]++|<!\[CDATA\[.*?\]\]>|<!--.*?-->|<(?!/item\s*>))*+</item\s*>"
+    r"|<!\[CDATA\[.*?\]\]>"
+)
 
 ITEM_SCHEMA = "title array<string>, category array<string>, pubDate array<string>, _corrupt_record string"
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
@@ -28,17 +35,22 @@ XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "column
 SNAPSHOT_KEY = ["snapshot_id", "site", "fetched_at"]
 
 
+def item_elements(xml: Column) -> Column:
+    """The source of every ``<item>`` element of a document, in order."""
+    return F.filter(F.regexp_extract_all(xml, F.lit(ITEM_PATTERN), 0), lambda x: x.startswith("<item"))
+
+
 def split_items(snapshots: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per ``<item>`` element: snapshot columns, ``item_pos`` and ``item_xml``."""
     cols = keep or ["snapshot_id", "batch_id", "site", "fetched_at"]
     return spread(snapshots).select(
-        *cols, F.posexplode(F.regexp_extract_all(F.col("xml"), F.lit(ITEM_PATTERN), 0)).alias("item_pos", "item_xml")
+        *cols, F.posexplode(item_elements(F.col("xml"))).alias("item_pos", "item_xml")
     ).withColumn("item_pos", F.col("item_pos").cast("int"))
 
 
 def count_items(xml: Column) -> Column:
     """Number of ``<item>`` elements in a document, malformed ones included; 0 for null."""
-    return F.coalesce(F.size(F.regexp_extract_all(xml, F.lit(ITEM_PATTERN), 0)), F.lit(0))
+    return F.coalesce(F.size(item_elements(xml)), F.lit(0))
 
 
 def _first(arr: Column) -> Column:
@@ -46,15 +58,21 @@ def _first(arr: Column) -> Column:
     return F.when(arr.isNull(), F.lit(None).cast("string")).when(F.size(arr) == 0, F.lit("")).otherwise(arr[0])
 
 
+def _text(arr: Column, tag: str) -> Column:
+    # The parser returns inner tags as source; the element's text is read only where one may occur.
+    inner = F.xpath_string(F.col("item_xml"), F.lit(f"string(/item/{tag}[1])"))
+    return F.when(arr[0].contains("<"), inner).otherwise(_first(arr))
+
+
 def parse_item_fields(items: DataFrame) -> DataFrame:
     """Add ``title``, ``category``, ``pubdate`` and ``malformed`` from ``item_xml``."""
     parsed = items.withColumn("_p", F.from_xml(F.col("item_xml"), ITEM_SCHEMA, XML_OPTIONS))
     malformed = F.col("_p._corrupt_record").isNotNull()
     return parsed.select(
         *[c for c in items.columns],
-        F.when(~malformed, _first(F.col("_p.title"))).alias("title"),
-        F.when(~malformed, _first(F.col("_p.category"))).alias("category"),
-        F.when(~malformed, _first(F.col("_p.pubDate"))).alias("pubdate"),
+        F.when(~malformed, _text(F.col("_p.title"), "title")).alias("title"),
+        F.when(~malformed, _text(F.col("_p.category"), "category")).alias("category"),
+        F.when(~malformed, _text(F.col("_p.pubDate"), "pubDate")).alias("pubdate"),
         malformed.alias("malformed"),
     )
 

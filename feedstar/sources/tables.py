@@ -23,6 +23,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file filter with which a file stream reads one table.
+
+    A table written by Spark is a folder of part files and is streamed as it is. Streams
+    cannot read a single file's path, so a one-file table is picked out of its parent.
+    """
+    stored = table_path(tables_dir, name)
+    files = spark.read.schema(TABLES[name]).parquet(stored).inputFiles()
+    single = len(files) == 1 and files[0].endswith(f"/{name}.parquet")
+    return (tables_dir, f"{name}.parquet") if single else (stored, "*.parquet")
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, dir).news_facts`` reads that table."""
 

@@ -75,7 +75,7 @@ STAR_TABLES = {
     "news_facts": FACTS,
     "fact_summary": FACT_SUMMARY,
     "runs": RUNS,
-    "cursors": FEED_REGISTRY,
+    "cursors": T.StructType([*FEED_REGISTRY.fields, T.StructField("cursor_at", T.TimestampNTZType())]),
     "quarantine": QUARANTINE,
 }
 
@@ -89,17 +89,23 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
-    """Write ``df`` replacing only the partitions of ``partition_col`` present in it."""
+def write_partitions(df: DataFrame, path: str, *partition_cols: str, fmt: str = "parquet") -> None:
+    """Write ``df`` replacing only the partitions of ``partition_cols`` present in it, a few files each."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*partition_cols)
         .format(fmt)
         .save(path)
     )
 
 
+def timed_cursors(registry: DataFrame) -> DataFrame:
+    """Registry rows with ``cursor_at``, when the snapshot behind a cursor was fetched (null: unknown)."""
+    at = F.col("cursor_at") if "cursor_at" in registry.columns else F.lit(None)
+    return registry.select("site", "site_ord", "url", "last_title", at.cast("timestamp_ntz").alias("cursor_at"))
+
+
 def summarize_facts(facts: DataFrame) -> DataFrame:
     """Facts counted per category, site, calendar day and printed weekday."""
     return facts.groupBy(
@@ -140,7 +146,7 @@ class Warehouse:
                 F.col("date_and_time").cast("date").alias("pub_date"),
                 F.lit(None).cast("string").alias("item_hash"), F.lit(None).cast("bigint").alias("batch_id"), zero,
             ),
-            "cursors": base["cursors"].select("site", "site_ord", "url", "last_title", zero),
+            "cursors": timed_cursors(base["cursors"]).select("*", zero),
         }
         # The attached star's highest fact id, found by one scan when a run needs it.
         out["runs"] = base["news_facts"].agg(F.max("id").cast("bigint").alias("max_fact_id")).select("max_fact_id", zero)
@@ -167,14 +173,13 @@ class Warehouse:
 
     def write(self, name: str, df: DataFrame, batch: int) -> None:
         cols = [f.name for f in STAR_TABLES[name].fields]
-        rows = df.select(*cols).withColumn(BATCH, F.lit(batch).cast("bigint"))
         extra = SUBPARTITIONS.get(name, [])
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH, *extra)
-            .parquet(self.path(name))
-        )
+        rows = df.select(*cols)
+        if extra:
+            rows = rows.hint("rebalance", *extra)
+        # The run's folder is replaced as a whole, so a repeated run leaves none of its earlier rows.
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (writer.partitionBy(*extra) if extra else writer).parquet(f"{self.path(name)}/{BATCH}={batch}")
 
     def adopt(self, categories: DataFrame, sites: DataFrame, facts: DataFrame, registry: DataFrame, batch: int = 0) -> None:
         """Take over an existing star (for example, one exported from a relational warehouse) as run ``batch``.
@@ -194,7 +199,7 @@ class Warehouse:
         self.write("news_facts", adopted, batch)
         self.write("fact_summary", summarize_facts(adopted), batch)
         self.write("runs", facts.agg(F.max("id").cast("bigint").alias("max_fact_id")), batch)
-        self.write("cursors", registry, batch)
+        self.write("cursors", timed_cursors(registry), batch)
 
     def summarize_base(self) -> None:
         """Store the attached star's fact summary as run 0, once (one scan of its facts)."""
