@@ -62,5 +62,5 @@ def stage_table(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     recomputing the upstream stages.
     """
     path = new_work_dir(spark, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
