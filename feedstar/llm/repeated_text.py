@@ -8,7 +8,8 @@ overlap and never cross documents.
 2. Every string of ``LENGTH`` bytes has a landmark, the smallest hash among its short
    substrings. Equal strings have equal landmarks, so only stretches of text whose landmark
    occurs twice can repeat anything. All others never leave their document.
-3. These stretches are dealt into shards by landmark. Each shard sorts its suffixes by
+3. These stretches are dealt into shards by landmark. There, whole copies of a stretch repeat
+   the first one, and a stretch whose landmark is then left once repeats nothing. Each shard sorts the suffixes of the rest by
    prefix doubling that only touches groups still undecided (Larsson and Sadakane). Sorting
    stops at a common prefix of ``LENGTH`` bytes: suffixes that are then still in one group
    repeat each other, and all but the first are marked.
@@ -35,8 +36,10 @@ from feedstar.operators.sizing import broadcast_if_small
 from feedstar.session import stage_table
 
 LENGTH = 100
-GRAM = 16
+GRAM = 24
 SHARD_BYTES = 4 << 20
+# Text cut out around one occurrence of a landmark: the starts whose string holds it, and the last one's string.
+MOST_PER_LANDMARK = (LENGTH - GRAM + 1) + LENGTH - 1
 BYTE = mix(np.arange(1, 257, dtype=np.uint64) * ODD)
 
 
@@ -60,7 +63,7 @@ def landmarks(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """Per document: size, text hash, its landmarks, and those that occur in it more than once."""
+    """Per document: size, text hash, its landmarks and how often each occurs in it."""
 
     def marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -73,33 +76,37 @@ def describe(docs: DataFrame) -> DataFrame:
                     # A substring is a landmark if it is the smallest of any string that holds it.
                     most = sliding(np.concatenate([np.zeros(width - 1, np.uint64), marks, np.zeros(width - 1, np.uint64)]), width, np.maximum)
                     marks, times = np.unique(grams[grams == most], return_counts=True)
-                    own = marks[times > 1]
                 else:
-                    own = marks
-                found.append((hashlib.sha256(data).hexdigest(), len(data), marks.view(np.int64), own.view(np.int64)))
-            out = pd.DataFrame(found, columns=["sha256", "n_bytes", "marks", "own"])
+                    times = np.empty(0, np.int64)
+                found.append((hashlib.sha256(data).hexdigest(), len(data), marks.view(np.int64), times))
+            out = pd.DataFrame(found, columns=["sha256", "n_bytes", "marks", "times"])
             yield pd.concat([rows[["doc_id", "tag"]], out], axis=1)
 
-    return docs.select("doc_id", "tag", "text").mapInPandas(marks, "doc_id long, tag long, sha256 string, n_bytes long, marks array<long>, own array<long>")
+    return docs.select("doc_id", "tag", "text").mapInPandas(marks, "doc_id long, tag long, sha256 string, n_bytes long, marks array<long>, times array<long>")
 
 
 def cut_stretches(texts: DataFrame) -> DataFrame:
-    """``mark, doc_id, tag, start, stretch``: text around the wanted landmarks of each document."""
+    """``mark, doc_id, tag, start, own, stretch``: text around the wanted landmarks of each document.
+
+    ``own`` says that the landmark occurs in the document more than once.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = []
-            for doc_id, tag, text, wanted in zip(rows["doc_id"], rows["tag"], rows["text"], rows["wanted"], strict=True):
+            for doc_id, tag, text, wanted, several in zip(rows["doc_id"], rows["tag"], rows["text"], rows["wanted"], rows["own"], strict=True):
                 data = text.encode("utf-8", "replace")
                 _, marks = landmarks(np.frombuffer(data, np.uint8))
                 first = np.flatnonzero(np.concatenate([[True], marks[1:] != marks[:-1]]))
                 last = np.append(first[1:], len(marks)) - 1
                 chosen = np.isin(marks[first], np.asarray(wanted, np.int64).view(np.uint64))
-                for mark, a, b in zip(marks[first][chosen].view(np.int64).tolist(), first[chosen].tolist(), last[chosen].tolist(), strict=True):
-                    found.append((mark, doc_id, tag, a, data[a : b + LENGTH]))
-            yield pd.DataFrame(found, columns=["mark", "doc_id", "tag", "start", "stretch"])
+                mark = marks[first][chosen].view(np.int64)
+                own = np.isin(mark, np.asarray(several, np.int64))
+                for m, a, b, o in zip(mark.tolist(), first[chosen].tolist(), last[chosen].tolist(), own.tolist(), strict=True):
+                    found.append((m, doc_id, tag, a, o, data[a : b + LENGTH]))
+            yield pd.DataFrame(found, columns=["mark", "doc_id", "tag", "start", "own", "stretch"])
 
-    return texts.mapInPandas(cut, "mark long, doc_id long, tag long, start long, stretch binary")
+    return texts.mapInPandas(cut, "mark long, doc_id long, tag long, start long, own boolean, stretch binary")
 
 
 def group_suffixes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -114,7 +121,8 @@ def group_suffixes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     rank = np.zeros(len(text) + LENGTH, np.int64)
     todo, group, depth = np.arange(len(text)), np.zeros(len(text), np.int64), 8
     while True:
-        order = np.lexsort((key, group)) if depth > 8 else np.argsort(key, kind="stable")
+        # Groups and ranks are places in the text, so both fit one number.
+        order = np.argsort(key if depth == 8 else (group << 32) | key)
         todo, group, key = todo[order], group[order], key[order]
         new = np.concatenate([[True], (group[1:] != group[:-1]) | (key[1:] != key[:-1])])
         first = np.flatnonzero(new)
@@ -137,10 +145,13 @@ def group_suffixes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
 REPEATS = "doc_id long, tag long, first long, last long, string binary"
 
 
-def find_repeats(stretches: DataFrame) -> DataFrame:
-    """``doc_id, tag, first, last``: runs of starts whose string also starts earlier."""
+def find_repeats(stretches: DataFrame, shared: DataFrame) -> DataFrame:
+    """``doc_id, tag, first, last``: runs of starts whose string also starts earlier.
+
+    ``shared`` has the landmarks of the stretches and how often each occurs, which bounds their text.
+    """
     spark = stretches.sparkSession
-    size = stretches.groupBy("mark").agg(F.sum(F.octet_length("stretch")).alias("size"))
+    size = shared.select("mark", (F.col("times") * MOST_PER_LANDMARK).alias("size"))
     total = size.agg(F.sum("size")).first()[0] or 0
     shards = max(1, -(-total // SHARD_BYTES))
     # At most one landmark per SHARD_BYTES of text is large, so the text itself need not be joined.
@@ -156,7 +167,11 @@ def find_repeats(stretches: DataFrame) -> DataFrame:
         copied = rows.duplicated(["mark", "stretch"])
         copies = rows[copied]
         whole = pd.DataFrame({"doc_id": copies["doc_id"], "tag": copies["tag"], "first": copies["start"], "last": copies["start"] + copies["stretch"].map(len) - LENGTH, "string": None})
-        rows = rows[~copied].reset_index(drop=True)
+        rows = rows[~copied]
+        # What is left once under its landmark, and holds that once, repeats nothing.
+        rows = rows[rows.duplicated("mark", keep=False) | rows["own"] | rows["large"]].reset_index(drop=True)
+        if rows.empty:
+            return whole
         lengths = rows["stretch"].map(len).to_numpy()
         begin = np.cumsum(lengths) - lengths
         count = lengths - LENGTH + 1
@@ -207,16 +222,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("tag", F.xxhash64("text"))
     described = stage_table(spark, describe(docs), "landmarks")
-    first = described.groupBy("tag").agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("marks", "own"), "doc_id").alias("x"))
+    first = described.groupBy("tag").agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("marks", "times"), "doc_id").alias("x"))
     first = stage_table(spark, first.select("tag", "first_id", "x.*"), "first-copies")
-    marks = first.select(F.explode("marks").alias("mark"), "tag")
-    shared = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    wanted = marks.join(shared, "mark").unionByName(first.select(F.explode("own").alias("mark"), "tag"))
-    wanted = wanted.groupBy("tag").agg(F.collect_set("mark").alias("wanted")).join(first.select("tag", "first_id"), "tag")
+    occurring = F.arrays_zip("marks", "times")
+    shared = first.select(F.explode(occurring).alias("x")).groupBy(F.col("x.marks").alias("mark")).agg(F.sum("x.times").alias("times"))
+    shared = stage_table(spark, shared.where("times > 1"), "shared-landmarks")
+    wanted = first.select(F.explode("marks").alias("mark"), "tag").join(shared.select("mark"), "mark")
+    own = F.transform(F.filter(occurring, lambda x: x["times"] > 1), lambda x: x["marks"])
+    wanted = wanted.groupBy("tag").agg(F.collect_set("mark").alias("wanted")).join(first.select("tag", "first_id", own.alias("own")), "tag")
     # Only the first copy has the first id, so no text is gathered in one place however often it is copied.
     texts = docs.join(wanted.withColumnRenamed("tag", "_tag"), (F.col("doc_id") == F.col("first_id")) & (F.col("tag") == F.col("_tag")))
-    texts = stage_table(spark, texts.select("doc_id", "tag", "text", "wanted"), "repeating-texts")
-    runs = find_repeats(stage_table(spark, cut_stretches(texts), "stretches"))
+    texts = stage_table(spark, texts.select("doc_id", "tag", "text", "wanted", "own"), "repeating-texts")
+    runs = find_repeats(cut_stretches(texts), shared)
     runs = runs.groupBy(F.col("tag").alias("_tag")).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
