@@ -437,8 +437,10 @@ def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fetch every registered feed once; offline runs record each failure as a row."""
+    """Fetch every registered feed once and land the responses; a feed that fails is a row with its error."""
+    from feedstar.session import new_work_dir
     from feedstar.sources import feeds
 
-    now = dt.datetime.now().replace(microsecond=0)
-    return feeds.fetch_feeds(Tables(spark, tables_dir).feed_registry, now, timeout=5.0)
+    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    batch_id = int(now.replace(tzinfo=dt.timezone.utc).timestamp())
+    return feeds.land_feeds(Tables(spark, tables_dir).feed_registry, new_work_dir(spark, "feed-snapshots"), now, batch_id, timeout=5.0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedstar.functions.fingerprint import item_fingerprint
 from feedstar.operators import staging, taxonomy
-from feedstar.plans import jobs
+from feedstar.plans import jobs, loads
 from feedstar.sources import feeds
 from feedstar.sources.tables import Tables
 
@@ -80,17 +80,24 @@ def test_cascade_delete_law(spark, odd):
     assert kept.filter(F.col("site_num") == 1).count() == 0
 
 
-def test_fetch_feeds_lands_every_feed(spark, tmp_path):
-    # A made-up feed served from a local file, and one address that cannot be reached.
+def test_fetched_feeds_are_stored_once_and_load(spark, tmp_path, odd):
+    # A made-up feed that is not UTF-8, served from a local file, and one address that cannot be reached.
     good = tmp_path / "feed.xml"
-    good.write_text("<rss><channel><item><title>Т</title></item></channel></rss>", encoding="utf-8")
+    item = "<item><title>Тест</title><category>Мир</category><pubDate>Tue, 01 Dec 2026 10:00:00 +0300</pubDate></item>"
+    good.write_bytes(f'<?xml version="1.0" encoding="windows-1251"?><rss><channel>{item}</channel></rss>'.encode("windows-1251"))
     registry = spark.createDataFrame(
         [("Лента А", 0, good.as_uri(), ""), ("Лента Б", 1, (tmp_path / "missing.xml").as_uri(), "")],
         "site string, site_ord bigint, url string, last_title string",
     )
-    rows = {r["site"]: r for r in feeds.fetch_feeds(registry, dt.datetime(2026, 12, 30, 6, 0)).collect()}
-    assert rows["Лента А"]["http_status"] == 200 and "<title>Т</title>" in rows["Лента А"]["xml"]
-    assert rows["Лента Б"]["xml"] is None and rows["Лента Б"]["error"]
+    landed = feeds.land_feeds(registry, str(tmp_path / "landed"), dt.datetime(2026, 12, 30, 6, 0), 7)
+    good.write_text("a later document")
+    rows = {r["site"]: r for r in landed.collect()}
+    assert rows["Лента А"]["http_status"] == 200 and item in rows["Лента А"]["xml"]
+    assert rows["Лента Б"]["xml"] is None and rows["Лента Б"]["error"] and rows["Лента Б"]["http_status"] == feeds.NO_RESPONSE
+    assert len({r["snapshot_id"] for r in rows.values()}) == 2
+    t = Tables(spark, odd)
+    facts = loads.initial_load(spark, str(tmp_path / "wh"), landed, registry, t.category_aliases, t.allowed_categories)
+    assert [(r["site"], r["date_and_time"].day) for r in facts.collect()] == [("Лента А", 1)]
 
 
 @pytest.mark.parametrize("name", ["mart_category_summary", "mart_category_report", "recent_facts"])
