@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from feedstar.functions.dates import as_date
+from feedstar.operators import audit
 from feedstar.operators import cursors as cur
 from feedstar.operators import facts as fm
 from feedstar.operators import inspection as insp
@@ -349,6 +350,21 @@ def snapshot_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cur.snapshot_item_counts(snaps, _parsed_once(spark, snaps, "parsed-items"), t.feed_registry)
 
 
+def feed_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.feed_overlap(_parsed_once(spark, Tables(spark, tables_dir).feed_snapshots, "parsed-items"))
+
+
+# -- audits ------------------------------------------------------------------
+
+def find_reprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.find_reprints(Tables(spark, tables_dir).news_items)
+
+
+def reconcile_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audit.reconcile_star(t.news_items, t.category_aliases, t.allowed_categories, t.news_facts, t.news_categories, t.news_sites)
+
+
 # -- jobs that store results -------------------------------------------------
 
 def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:

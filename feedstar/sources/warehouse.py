@@ -181,6 +181,19 @@ class Warehouse:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         (writer.partitionBy(*extra) if extra else writer).parquet(f"{self.path(name)}/{BATCH}={batch}")
 
+    def roll_back(self, first: int) -> None:
+        """Undo load run ``first`` and all later ones: their facts, dimension rows and cursors.
+
+        The cursors go first, which makes a run incomplete, so nothing reads a run that is half
+        undone. Repeating this after a failure finishes it; the runs can then be loaded again.
+        Raw and staged layers stay until a new load replaces them.
+        """
+        runs = self.table("cursors").select(BATCH).unionByName(self.table("runs").select(BATCH))
+        undone = [r[0] for r in runs.where(F.col(BATCH) >= first).distinct().orderBy(F.desc(BATCH)).collect()]
+        for name in ["cursors", *[n for n in STAR_TABLES if n not in ("cursors", "runs")], "runs"]:
+            for run in undone:
+                self.write(name, empty_frame(self.spark, STAR_TABLES[name]), run)
+
     def adopt(self, categories: DataFrame, sites: DataFrame, facts: DataFrame, registry: DataFrame, batch: int = 0) -> None:
         """Take over an existing star (for example, one exported from a relational warehouse) as run ``batch``.
 

@@ -1,12 +1,14 @@
 """Jobs paired with the reference SQL that states their result."""
 
-from feedstar.operators import facts, inspection, keys, marts, quality, staging, taxonomy
+from feedstar.operators import audit, facts, inspection, keys, marts, quality, staging, taxonomy
 from feedstar.plans import jobs
 from feedstar.sources import registry
 
 AS_OF = jobs.REPORTING_DATE
 
 PAIRS = {
+    "find_reprints": (jobs.find_reprints, audit.FIND_REPRINTS_SQL),
+    "reconcile_star": (jobs.reconcile_star, audit.RECONCILE_STAR_SQL),
     "category_totals": (jobs.category_totals, facts.CATEGORY_TOTALS_SQL),
     "category_recent": (jobs.category_recent, facts.CATEGORY_RECENT_SQL),
     "source_totals": (jobs.source_totals, facts.SOURCE_TOTALS_SQL),

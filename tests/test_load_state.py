@@ -7,7 +7,9 @@ import datetime as dt
 
 import pytest
 
+from feedstar.operators.audit import feed_overlap
 from feedstar.plans import loads
+from feedstar.plans.restate import restate_categories
 from feedstar.sources import rss
 from feedstar.sources.tables import Tables
 from feedstar.sources.warehouse import BATCH, Warehouse
@@ -74,3 +76,41 @@ def test_streams_read_tables_stored_as_folders(spark, tmp_path, odd):
         getattr(t, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     for job in (streams.stream_daily_counts, streams.stream_load):
         assert sorted(map(str, job(spark, str(tmp_path)).collect())) == sorted(map(str, job(spark, odd).collect()))
+
+
+def test_added_feeds_and_undone_runs(spark, tmp_path, taxonomy):
+    root = str(tmp_path / "wh")
+    registry = spark.createDataFrame([("A", 1, "a", ""), ("B", 2, "b", "b1")], REGISTRY)
+    loads.initial_load(spark, root, snapshots(spark, (1, 5, "A", feed("a1"))), registry.where("site = 'A'"), *taxonomy)
+    later = snapshots(spark, (2, 6, "A", feed("a2", "a1")), (3, 6, "B", feed("b2", "b1")), (4, 6, "C", feed("c1")))
+    wh = Warehouse(spark, root)
+
+    def add():
+        loads.incremental_load(spark, root, later, *taxonomy, load_batch=2, feeds=registry)
+        return sorted(map(tuple, loads.feed_loads(wh, [1, 2]).collect()))
+
+    assert add() == [("A", 1, "a2", 0, 1, 1), ("B", 2, "b2", 1, 0, 2)]
+    for _ in range(2):
+        wh.roll_back(2)
+        assert [tuple(r) for r in loads.feed_loads(wh, [1]).collect()] == [("A", 1, "a1", 0, 1)]
+        assert [r.id for r in wh.star_facts().collect()] == [1] and wh.dimension("news_sites").count() == 1
+    assert add() == [("A", 1, "a2", 0, 1, 1), ("B", 2, "b2", 1, 0, 2)]
+
+
+def test_feed_overlap_skips_empty_snapshots(spark):
+    rows = snapshots(spark, (1, 1, "A", feed("x", "y")), (2, 2, "A", None), (3, 3, "A", feed("z", "y", "z")), (4, 4, "A", feed("x")), (5, 4, "B", feed("x")))
+    found = feed_overlap(rss.parse_items(rows)).select("previous_snapshot_id", "snapshot_id", "shared_items", "new_items")
+    assert sorted(map(tuple, found.collect())) == [(1, 3, 1, 1), (3, 4, 0, 1)]
+
+
+def test_restated_facts_keep_their_ids(spark, tmp_path, odd):
+    t = Tables(spark, odd)
+    few = t.category_aliases.where("copies LIKE '%b%'")
+    loads.rebuild_star_from_staging(spark, t.news_items, t.feed_registry, few, t.allowed_categories, str(tmp_path / "old"))
+    want = loads.rebuild_star_from_staging(spark, t.news_items, t.feed_registry, t.category_aliases, t.allowed_categories, str(tmp_path / "want"))
+    facts, categories = (spark.read.parquet(f"{tmp_path}/old/{n}") for n in ("news_facts", "news_categories"))
+    got = restate_categories(spark, facts, categories, t.news_items, t.category_aliases, t.allowed_categories, str(tmp_path / "new"))
+    assert sorted(map(tuple, got.select("id", "category").collect())) == sorted(map(tuple, want.select("id", "category").collect()))
+    names = {r.id: r.category for r in spark.read.parquet(f"{tmp_path}/new/news_categories").collect()}
+    assert all(names[r.category_num] == r.category and names[r.old_category_num] == r.old_category for r in got.collect())
+    assert {r.id: r.category for r in categories.collect()}.items() <= names.items()
