@@ -35,8 +35,8 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise what is left and place it in training sequences."""
-    return packing.pack_documents(docs, packing.default_ranks())
+    """Tokenise what is left and place it, with its token ids, in training sequences."""
+    return packing.pack_documents(docs, packing.default_ranks(), keep_ids=True)
 
 
 STAGES = [

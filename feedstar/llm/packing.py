@@ -34,6 +34,8 @@ from feedstar.session import stage_table
 # How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# Most token ids that a group holds on average, where pieces carry them: a task has them all in memory.
+GROUP_TOKENS = 16_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, deal long"
 
 
@@ -102,7 +104,10 @@ def place(lengths: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def pack(pieces: DataFrame, length: int = 2048, group_pieces: int = 50_000) -> DataFrame:
     """Give every piece its ``sequence_id`` and its ``offset`` there."""
-    groups = max(1, round(pieces.count() / group_pieces))
+    count, tokens = pieces.agg(F.count("*"), F.sum("length")).first()
+    groups = max(1, round(count / group_pieces))
+    if "ids" in pieces.columns:
+        groups = max(groups, -(-(tokens or 0) // GROUP_TOKENS))
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "deal"], ascending=False)  # the same places if the task runs again
@@ -119,9 +124,12 @@ def sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids"))
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, length: int = 2048) -> DataFrame:
-    """Tokenise, cut and pack ``docs``; each text is tokenised once."""
-    return pack(stage_table(docs.sparkSession, tokenize(docs, ranks_file, length), "pieces"), length)
+def pack_documents(docs: DataFrame, ranks_file: str, length: int = 2048, keep_ids: bool = False) -> DataFrame:
+    """Tokenise, cut and pack ``docs``; each text is tokenised once.
+
+    With ``keep_ids`` every piece has its token ids, from which ``sequences`` builds the training sequences.
+    """
+    return pack(stage_table(docs.sparkSession, tokenize(docs, ranks_file, length, keep_ids=keep_ids), "pieces"), length)
 
 
 def default_ranks() -> str:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from feedstar.llm import decontamination, main_text, packing, quality, repeated_text, sharding, similar_texts, tool_calls, top_scores, toxicity
 
 DOCS = "doc_id long, text string, source string, tag string, kept string, node long"
@@ -107,6 +108,13 @@ def test_packing_restores_every_document(spark, texts):
     assert len(places) <= -(-sum(map(len, found.values())) // 64) + 1
 
 
+def test_the_pipeline_ends_with_token_ids(spark, texts):
+    tokenizer = packing.load_tokenizer(open(packing.default_ranks(), "rb").read())
+    packed = corpus_pipeline.packed_sequences(spark, documents(spark, texts), "")
+    found = "".join(tokenizer.decode(r.ids) for r in packing.sequences(packed).collect())
+    assert all(t in found for t in texts if t)
+
+
 def test_top_scores_match_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = [(i, [float(x) for x in rng.normal(size=8) / 3]) for i in range(60)]
