@@ -232,7 +232,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     wanted = wanted.groupBy("tag").agg(F.collect_set("mark").alias("wanted")).join(first.select("tag", "first_id", own.alias("own")), "tag")
     # Only the first copy has the first id, so no text is gathered in one place however often it is copied.
     texts = docs.join(wanted.withColumnRenamed("tag", "_tag"), (F.col("doc_id") == F.col("first_id")) & (F.col("tag") == F.col("_tag")))
-    texts = stage_table(spark, texts.select("doc_id", "tag", "text", "wanted", "own"), "repeating-texts")
+    # A row that is stored twice must not count as a repeat of itself.
+    texts = texts.select("doc_id", "tag", "text", "wanted", "own").dropDuplicates(["doc_id", "tag"])
+    texts = stage_table(spark, texts, "repeating-texts")
     runs = find_repeats(cut_stretches(texts), shared)
     runs = runs.groupBy(F.col("tag").alias("_tag")).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 

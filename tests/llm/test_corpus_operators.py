@@ -88,6 +88,14 @@ def test_cutting_repeats_keeps_columns_and_other_rows(spark, texts):
     assert got[3] == "Short" and got[0] is None and got[8] == texts[8] and 13 not in got
 
 
+def test_a_row_stored_twice_keeps_its_first_passage(spark):
+    rng = random.Random(8)
+    shared, ends = prose(rng, 60), [prose(rng, 30) for _ in range(2)]
+    rows = [(1, shared + ends[0]), (1, shared + ends[0]), (2, shared + ends[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, repeated_text.without_repeats(docs).collect())) == [rows[0], rows[1], (2, ends[1])]
+
+
 def test_packing_restores_every_document(spark, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = packing.pack(packing.tokenize(documents(spark, texts), packing.default_ranks(), length=64, keep_ids=True), length=64)
