@@ -8,13 +8,15 @@ which blocks belong to the article; scripts, styles, forms and other elements wi
 prose never become blocks.
 
 Pages are independent, so nothing is shuffled. Null or empty pages give an empty text;
-broken markup and pages that end early are read as far as they go.
+broken markup and pages that end early are read as far as they go. Only a script or style
+without its end tag runs to the end of the page, as in browsers.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,8 +27,9 @@ from pyspark.sql import functions as F
 
 from feedstar.llm.corpus import read_table
 
-# Elements whose content is never prose.
-SKIPPED = "script|style|noscript|template|svg|math|iframe|object|canvas|audio|video|head|form|select|textarea|button|dialog"
+# Elements without prose. The first three may hold whole articles that the page does not show.
+UNSHOWN = frozenset("template noscript dialog".split())
+SKIPPED = UNSHOWN | frozenset("svg math iframe object canvas audio video head title form select textarea button".split())
 # Elements that do not end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,7 +45,7 @@ FURNITURE_NAMES = frozenset(
 CONTENT_NAMES = frozenset("article articlebody entry main post story".split())
 
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<skip>{SKIPPED})\b[^>]*(?:(?<=/)>|>.*?(?:</(?P=skip)\s*>|\Z)|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<code>script|style)\b[^>]*(?:(?<=/)>|>.*?(?:</(?P=code)\s*>|\Z)|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
@@ -152,6 +155,36 @@ def place_of(tag: str, attrs: str) -> int | None:
     return ARTICLE if tag in CONTENT or names & CONTENT_NAMES else None
 
 
+def without_prose(page: str, tokens: list[re.Match]) -> dict[int, int]:
+    """The numbers of the start and end tags between which a page is skipped.
+
+    An element is not skipped if its end tag is missing, if an article begins inside it, or if
+    it is a form around at least half of the page's text.
+    """
+    opened: dict[str, list[tuple[int, int, int]]] = defaultdict(list)
+    found: dict[int, int] = {}
+    forms = []
+    at = size = articles = 0
+    for i, m in enumerate(tokens):
+        size += len(page[at : m.start()].strip())
+        at = m.end()
+        tag = (m["tag"] or "").lower()
+        if tag in CONTENT and not m["end"]:
+            articles += 1
+        elif tag in SKIPPED and not m["end"]:
+            opened[tag].append((i, size, articles))
+        elif tag in SKIPPED and opened[tag]:
+            start, before, articles_before = opened[tag].pop()
+            if articles > articles_before and tag not in UNSHOWN:
+                continue
+            if tag == "form":
+                forms.append((start, i, size - before))
+            else:
+                found[start], size = i, before
+    size += len(page[at:].strip())
+    return found | {start: end for start, end, inside in forms if 2 * inside < size}
+
+
 def blocks(page: str | None) -> list[tuple[str, int, float]]:
     """``(text, place, share of its characters in links)`` of each block in page order."""
     page = page or ""
@@ -174,20 +207,29 @@ def blocks(page: str | None) -> list[tuple[str, int, float]]:
         text.append(part)
         linked += len(part.strip()) if links else 0
 
-    at = 0
-    for m in TOKEN.finditer(page):
+    tokens = list(TOKEN.finditer(page))
+    skipped = without_prose(page, tokens)
+    at, skipped_to = 0, -1
+    for i, m in enumerate(tokens):
+        if i <= skipped_to:
+            at = m.end()
+            continue
         if m.start() > at:
             add(page[at : m.start()])
         at = m.end()
         tag = (m["tag"] or "").lower()
+        if m["code"] or tag in SKIPPED:
+            close()
+            skipped_to = skipped.get(i, -1)
+            continue
         if tag == "a":
             links = 0 if m["end"] else 1
-        if not tag and not m["skip"] or tag in INLINE and place_of(tag, m["attrs"]) is None and not m["end"]:
+        if not tag or tag in INLINE and place_of(tag, m["attrs"]) is None and not m["end"]:
             continue
         if m["end"] and tag in INLINE and all(tag != t for t, _ in around):
             continue
         close()
-        if m["skip"] or tag in VOID or tag == "p":
+        if tag in VOID or tag == "p":
             links = 0 if tag == "p" else links
         elif not m["end"]:
             place = place_of(tag, m["attrs"])

@@ -189,6 +189,22 @@ def test_main_text_of_pages(spark):
     assert got == {1: ("Head & tail First bold line. Next One.", 38), 2: ("", 0), 3: ("", 0), 4: ("Cut of", 6)}
 
 
+PROSE = "The river rose by two metres during the night, and the old bridge at the mill had to be closed to all traffic until the water fell again."
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=utf-8><body><p>{}",
+    "<body><form><input name=q><div><p>{}</div><form><p>Search</form>",
+    "<body><button>Menu<article><p>{}</article><button>Top</button>",
+    "<body><select><option>A</select><select><div><p>{}</div>",
+    "<body><form id=page><nav><a href=/>Home</a></nav><div><p>{}</div><select><option>A</select></form>",
+    "<body><form><main><p>{}</main></form>",
+    "<body><video src=v><div><p>{}</div><form><p>Leave us your address and we write to you.</form>",
+])
+def test_elements_without_prose_leave_the_article(page):
+    assert PROSE in main_text.main_text(page.format(PROSE), main_text.trained_tree())
+
+
 def test_tool_calls_are_ordered_checked_and_linked(spark):
     rows = [
         (1, 5, "call", "a", "add", '{"y": 2, "x": "$b"}', None), (1, 6, "result", "a", None, None, "3"),
