@@ -49,11 +49,14 @@ TOKEN = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
+COMMENT_NAMES = frozenset("comment comments disqus replies reply respond".split())
+# A name such as with-sidebar, no-comments or comments-open tells what a part of the page has, not what it is.
+HAS = re.compile(r"(?:^|[-_])(?:with|without|no|has|have)(?:[-_]|(?=[A-Z])).*|.*[-_](?:open|opened|closed|enabled|disabled|allowed)$")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Place of a block: the nearest telling element around it.
-UNKNOWN, ARTICLE, BESIDE = 0, 1, 2
+UNKNOWN, ARTICLE, BESIDE, COMMENTS = 0, 1, 2, 3
 COLUMNS = ("in_article", "in_furniture", "words", "links", "words_before", "links_before", "words_after", "links_after")
 # Labelled blocks: the columns above, then 1 for main text.
 LABELLED = """
@@ -147,12 +150,31 @@ def trained_tree() -> Tree:
     return fit_tree(table[:, :-1], table[:, -1])
 
 
-def place_of(tag: str, attrs: str) -> int | None:
-    """What an element says about its content; None if nothing."""
-    names = {w.lower() for m in NAMES.findall(attrs) for w in WORDS.findall(" ".join(m))} if "=" in attrs else set()
-    if tag in FURNITURE or names & FURNITURE_NAMES and tag not in ("body", "html", "article", "main"):
-        return BESIDE
-    return ARTICLE if tag in CONTENT or names & CONTENT_NAMES else None
+def place_of(tag: str, attrs: str, outer: int) -> int | None:
+    """What an element in the place ``outer`` says about its content; None if nothing.
+
+    An element named both as content and as furniture leaves the decision to its blocks. In
+    a comments section all but a main element are comments, articles too.
+    """
+    if tag == "main":
+        return ARTICLE
+    if outer == COMMENTS:
+        return None
+    furniture: set[str] = set()
+    content = False
+    for name in " ".join("".join(m) for m in NAMES.findall(attrs)).split() if "=" in attrs else ():
+        words = {w.lower() for w in WORDS.findall(HAS.sub("", name))}
+        furniture |= words & FURNITURE_NAMES
+        # The footer of an entry is a footer.
+        content |= bool(words & CONTENT_NAMES) and not words & FURNITURE_NAMES
+    beside = COMMENTS if furniture & COMMENT_NAMES else BESIDE
+    if tag == "article":
+        return COMMENTS if beside == COMMENTS and not content else ARTICLE
+    if tag in FURNITURE:
+        return beside
+    if furniture and tag not in ("body", "html"):
+        return beside if not content else None if outer == BESIDE else UNKNOWN
+    return ARTICLE if content else None
 
 
 def without_prose(page: str, tokens: list[re.Match]) -> dict[int, int]:
@@ -224,7 +246,7 @@ def blocks(page: str | None) -> list[tuple[str, int, float]]:
             continue
         if tag == "a":
             links = 0 if m["end"] else 1
-        if not tag or tag in INLINE and place_of(tag, m["attrs"]) is None and not m["end"]:
+        if not tag or tag in INLINE and not m["end"] and place_of(tag, m["attrs"], around[-1][1]) is None:
             continue
         if m["end"] and tag in INLINE and all(tag != t for t, _ in around):
             continue
@@ -232,7 +254,7 @@ def blocks(page: str | None) -> list[tuple[str, int, float]]:
         if tag in VOID or tag == "p":
             links = 0 if tag == "p" else links
         elif not m["end"]:
-            place = place_of(tag, m["attrs"])
+            place = place_of(tag, m["attrs"], around[-1][1])
             around.append((tag, around[-1][1] if place is None else place))
         elif any(tag == t for t, _ in around):
             while around.pop()[0] != tag:
@@ -245,7 +267,7 @@ def blocks(page: str | None) -> list[tuple[str, int, float]]:
 def main_text(page: str | None, tree: Tree) -> str:
     found = blocks(page)
     shape = [(0, 0.0), *((len(t.split()), link) for t, _, link in found), (0, 0.0)]
-    return " ".join(t for i, (t, place, _) in enumerate(found, 1) if tree.decide((place == ARTICLE, place == BESIDE, *shape[i], *shape[i - 1], *shape[i + 1])))
+    return " ".join(t for i, (t, place, _) in enumerate(found, 1) if tree.decide((place == ARTICLE, place in (BESIDE, COMMENTS), *shape[i], *shape[i - 1], *shape[i + 1])))
 
 
 def extract(pages: DataFrame) -> DataFrame:

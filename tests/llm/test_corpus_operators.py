@@ -205,6 +205,26 @@ def test_elements_without_prose_leave_the_article(page):
     assert PROSE in main_text.main_text(page.format(PROSE), main_text.trained_tree())
 
 
+@pytest.mark.parametrize("page", [
+    '<div id="main" class="with-sidebar"><p>{}</div>',
+    '<div class="post no-comments"><p>{}</div>',
+    '<div class="story sidebar"><p>{}</div>',
+    '<div class="comments-open"><article><p>{}</article></div>',
+])
+def test_names_of_what_a_page_has_leave_the_article(page):
+    assert main_text.main_text(page.format(PROSE), main_text.trained_tree()) == PROSE
+
+
+@pytest.mark.parametrize("page", [
+    '<section class="comments"><article class="comment"><p>{}</article></section>',
+    '<div id="comments"><article><p>{}</article></div>',
+    '<article class="comment"><p>{}</article>',
+    '<article><p>One.<div class="post-comments"><div class="entry"><p>{}</div></div></article>',
+])
+def test_comments_are_not_the_article(page):
+    assert PROSE not in main_text.main_text(page.format(PROSE), main_text.trained_tree())
+
+
 def test_tool_calls_are_ordered_checked_and_linked(spark):
     rows = [
         (1, 5, "call", "a", "add", '{"y": 2, "x": "$b"}', None), (1, 6, "result", "a", None, None, "3"),
