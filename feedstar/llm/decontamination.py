@@ -9,7 +9,10 @@ counts as leaked when both its question and its answer, as runs of three words,
 in the passage.
 
 Items have no separate answer column; the last sentence is taken as the answer, and an
-item whose question or answer would have under five words is cut in the middle. Items are indexed in blocks of
+item whose question or answer would have under five words is cut in the middle. Items of
+under six words are too short for two parts: they count as leaked where all their words
+follow each other, so an item of one word is found wherever that word stands. In scripts
+without spaces, such as Chinese, Japanese and Thai, every character is a word. Items are indexed in blocks of
 ``block_items``, so the index that is sent to all tasks has a bounded size. Documents are
 not shuffled. Null and empty texts, items and documents alike, never match.
 """
@@ -31,15 +34,26 @@ from feedstar.llm.corpus import read_table
 
 # Words are lower-cased UTF-8 runs between white space and ASCII punctuation.
 SPACES = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
+# Characters of scripts that put no spaces between words, and their punctuation.
+UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+UNSPACED_MARKS = re.compile("[\u3000-\u3004\u3008-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 SENTENCE_END = re.compile(r"[.!?]+\s+")
 MIN_SCORE, MIN_OVERLAP = 0.75, 0.5
 K1, B = 1.2, 0.75
 SHORTEST_PART = 5  # words
+SHORTEST_IN_PARTS = 6  # words of an item, three for each part
 BLOCK = 8  # items that share upper bounds
 
 
 def split_words(text: str | None) -> list[bytes]:
-    return (text or "").lower().encode("utf-8", "replace").translate(SPACES).split()
+    text = (text or "").lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", UNSPACED_MARKS.sub(" ", text))
+    return text.encode("utf-8", "replace").translate(SPACES).split()
+
+
+def in_a_row(words: list[bytes]) -> bytes:
+    return b" " + b" ".join(words) + b" "
 
 
 def runs(words: list[bytes], n: int = 3) -> set[tuple[bytes, ...]]:
@@ -49,6 +63,8 @@ def runs(words: list[bytes], n: int = 3) -> set[tuple[bytes, ...]]:
 def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     ends = [m.end() for m in SENTENCE_END.finditer(text.strip())]
     words = split_words(text)
+    if len(words) < SHORTEST_IN_PARTS:
+        return words, []
     cut = len(split_words(text.strip()[: ends[-1]])) if ends else 0
     if min(cut, len(words) - cut) < SHORTEST_PART:
         cut = len(words) // 2
@@ -66,6 +82,7 @@ class Index:
         kept = sorted(((i, *question_and_answer(text)) for i, text in items), key=lambda x: (len(x[1]) + len(x[2]), x[0]))
         kept = [x for x in kept if x[1] or x[2]]
         self.items = [(i, runs(q), runs(a)) for i, q, a in kept]
+        self.whole = [None if a else in_a_row(q) for _, q, a in kept]  # of items without parts
         counts = [Counter(q + a) for _, q, a in kept]
         sizes = [len(q) + len(a) for _, q, a in kept]
         self.longest = max(sizes, default=0)
@@ -110,9 +127,16 @@ class Index:
         best: dict[int, tuple[float, float, float, int]] = {}
         for first in range(0, len(starts), 256):
             part = starts[first : first + 256]
+            read: dict[int, bytes] = {}
             for p, item, score in self.search([list(set(ids[a : a + 2 * step])) for a in part], least):
-                there = runs(words[part[p] : part[p] + 2 * step])
-                shares = [len(x & there) / len(x) if x else 1.0 for x in self.items[item][1:]]
+                passage = words[part[p] : part[p] + 2 * step]
+                if whole := self.whole[item]:
+                    if p not in read:
+                        read[p] = in_a_row(passage)
+                    shares = [float(whole in read[p])] * 2
+                else:
+                    there = runs(passage)
+                    shares = [len(x & there) / len(x) if x else 1.0 for x in self.items[item][1:]]
                 if min(shares) >= overlap and (score, *shares) > best.get(item, (0.0,))[:3]:
                     best[item] = (score, *shares, part[p])
         for item, (score, q, a, start) in sorted(best.items()):

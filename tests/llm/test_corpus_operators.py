@@ -150,6 +150,20 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces_are_found():
+    rng = random.Random(4)
+    items = [" ".join(rng.sample(WORDS, n)) for n in (1, 2, 3, 4, 5, 6)] + ["東京の人口は何人ですか。約千四百万人です。", "水の沸点"]
+    index = decontamination.Index([*enumerate(items), *((100 + i, prose(rng, 40)) for i in range(20))])
+    least, overlap = decontamination.MIN_SCORE, decontamination.MIN_OVERLAP
+    other = [" ".join(w + "x" for w in prose(rng, 60).rstrip(".").split()) for _ in range(2)]
+    for i, item in enumerate(items):
+        text = f"{other[0]} {item}, {other[1]}" if item.isascii() else f"今日は晴れです。{item}明日は雨です。"
+        assert i in [x[0] for x in index.leaks(text, least, overlap)]
+        if 1 < i < 5:
+            apart = " and ".join(item.split())
+            assert i not in [x[0] for x in index.leaks(f"{other[0]} {apart} {other[1]}", least, overlap)]
+
+
 def test_shards_keep_their_limit_even_for_copies(spark):
     rows = [(7, "x" * 50)] * 100 + [(i, "y" * (i % 40)) for i in range(200)] + [(None, None), (500, "z" * 900)]
     got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 400).collect()
