@@ -10,6 +10,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def row_id(docs: DataFrame) -> Column:
+    """The document id; for a null id a number from 2**62 on, made from the text.
+
+    Documents without an id so come after all others, and only those of equal text share a number.
+    """
+    made = F.xxhash64(docs["text"]).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    return F.coalesce(docs["doc_id"].cast("long"), made)
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept back from training: a fixed fifth of all ids (null: not held out)."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))

@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedstar.llm.corpus import read_table
+from feedstar.llm.corpus import read_table, row_id
 
 # Words are lower-cased UTF-8 runs between white space and ASCII punctuation.
 SPACES = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
@@ -172,5 +172,5 @@ def leaked_items(spark, tables_dir: str) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    found = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(found, docs["doc_id"] == F.col("_leaked"), "left_anti")
+    found = find_leaks(docs.select(row_id(docs).alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
+    return docs.join(found, row_id(docs) == F.col("_leaked"), "left_anti")

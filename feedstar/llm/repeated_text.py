@@ -17,7 +17,7 @@ overlap and never cross documents.
    are merged by Spark, which compares the first string of each.
 
 Null texts count as empty. Rows that repeat a document id are taken in the order of their
-texts. Removed text is cut out of the UTF-8 bytes.
+texts. Documents without an id come last. Removed text is cut out of the UTF-8 bytes.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedstar.llm.corpus import read_table
+from feedstar.llm.corpus import read_table, row_id
 from feedstar.llm.similar_texts import INVERSE, ODD, mix, powers
 from feedstar.operators.sizing import broadcast_if_small
 from feedstar.session import stage_table
@@ -80,9 +80,9 @@ def describe(docs: DataFrame) -> DataFrame:
                     times = np.empty(0, np.int64)
                 found.append((hashlib.sha256(data).hexdigest(), len(data), marks.view(np.int64), times))
             out = pd.DataFrame(found, columns=["sha256", "n_bytes", "marks", "times"])
-            yield pd.concat([rows[["doc_id", "tag"]], out], axis=1)
+            yield pd.concat([rows[["doc_id", "tag", "unnamed"]], out], axis=1)
 
-    return docs.select("doc_id", "tag", "text").mapInPandas(marks, "doc_id long, tag long, sha256 string, n_bytes long, marks array<long>, times array<long>")
+    return docs.select("doc_id", "tag", "unnamed", "text").mapInPandas(marks, "doc_id long, tag long, unnamed boolean, sha256 string, n_bytes long, marks array<long>, times array<long>")
 
 
 def cut_stretches(texts: DataFrame) -> DataFrame:
@@ -220,7 +220,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     nothing was. ``tag`` is the text's hash.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("tag", F.xxhash64("text"))
+    docs = docs.select(row_id(docs).alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), F.coalesce("text", F.lit("")).alias("text")).withColumn("tag", F.xxhash64("text"))
     described = stage_table(spark, describe(docs), "landmarks")
     first = described.groupBy("tag").agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("marks", "times"), "doc_id").alias("x"))
     first = stage_table(spark, first.select("tag", "first_id", "x.*"), "first-copies")
@@ -246,11 +246,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     changed = texts.select("tag", "text").dropDuplicates(["tag"]).join(runs, F.col("tag") == F.col("_tag")).select("tag", "text", "runs")
     changed = changed.mapInPandas(cut, "tag long, kept binary, spans long, rest string")
     changed = first.select("tag", "first_id").join(changed, "tag", "left")
-    found = described.select("doc_id", "tag", "n_bytes", "sha256").join(changed, "tag")
+    found = described.select("doc_id", "tag", "unnamed", "n_bytes", "sha256").join(changed, "tag")
     copied = ~F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("n_bytes") >= LENGTH)
     original = F.col("doc_id").eqNullSafe(F.col("first_id")) & F.col("kept").isNotNull()
     return found.select(
-        "doc_id", "tag", "n_bytes",
+        F.when(~F.col("unnamed"), F.col("doc_id")).alias("doc_id"), "tag", "n_bytes",
         F.when(copied, F.col("n_bytes")).when(original, F.col("n_bytes") - F.octet_length("kept")).otherwise(0).cast("long").alias("n_removed"),
         F.when(copied, 1).when(original, F.col("spans")).otherwise(0).cast("long").alias("n_spans"),
         F.when(copied, F.lit(hashlib.sha256(b"").hexdigest())).when(original, F.col("rest")).otherwise(F.col("sha256")).alias("kept_sha256"),
@@ -269,8 +269,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ``n_chars``, where there is such a column, follows the new text. A character that a cut
     went through is lost as a whole.
     """
-    found = remove_repeats(docs).where("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"), F.col("kept").alias("_kept")).dropDuplicates(["_id", "_tag"])
-    same = docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_tag"))
+    named = docs.select(row_id(docs).alias("doc_id"), "text")
+    found = remove_repeats(named).where("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"), F.col("kept").alias("_kept")).dropDuplicates(["_id", "_tag"])
+    same = (row_id(docs) == F.col("_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_tag"))
 
     @F.pandas_udf("string")
     def decode(kept: pd.Series) -> pd.Series:

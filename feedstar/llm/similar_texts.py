@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstar.llm.components import components
-from feedstar.llm.corpus import read_table
+from feedstar.llm.corpus import read_table, row_id
 from feedstar.session import stage_table
 
 KEYS = 48
@@ -250,6 +250,9 @@ def group_documents(spark, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that have a similar document with a smaller id; rows that repeat an id stay together."""
-    dropped = similar_groups(docs).where("component_id <> doc_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
+    """``docs`` without those that have a similar document with a smaller id; rows that repeat an id stay together.
+
+    Documents without an id come last; those of equal text count as one row that repeats.
+    """
+    dropped = similar_groups(docs.select(row_id(docs).alias("doc_id"), "text")).where("component_id <> doc_id").select(F.col("doc_id").alias("_dropped")).distinct()
+    return docs.join(dropped, row_id(docs) == F.col("_dropped"), "left_anti")

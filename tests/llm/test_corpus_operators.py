@@ -96,6 +96,22 @@ def test_a_row_stored_twice_keeps_its_first_passage(spark):
     assert sorted(map(tuple, repeated_text.without_repeats(docs).collect())) == [rows[0], rows[1], (2, ends[1])]
 
 
+def test_documents_without_an_id_are_cleaned_too(spark):
+    rng = random.Random(9)
+    first, passage, item, own = prose(rng, 80), prose(rng, 60), prose(rng, 24), prose(rng, 50)
+    rows = [(1, first), (2, passage + own), (None, first), (None, passage + "Éa"), (None, own[::-1] + " " + item), (None, "Clean")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def left(found):
+        return {(r.doc_id, r.text) for r in found.collect()}
+
+    assert left(similar_texts.keep_one_of_each(docs)) == {*rows} - {rows[2]}
+    assert left(repeated_text.without_repeats(docs)) == {*rows[:2], (None, "Éa"), *rows[4:]}
+    assert left(decontamination.drop_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))) == {*rows} - {rows[4]}
+    removed = {(r.doc_id, r.n_removed) for r in repeated_text.remove_repeats(docs).collect()}
+    assert removed == {(1, 0), (2, 0), (None, len(first)), (None, len(passage)), (None, 0)}
+
+
 def test_packing_restores_every_document(spark, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = packing.pack(packing.tokenize(documents(spark, texts), packing.default_ranks(), length=64, keep_ids=True), length=64)
