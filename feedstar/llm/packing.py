@@ -7,19 +7,22 @@ the sum of squares of the numbers of open sequences per remaining gap becomes sm
 which keeps gaps of many sizes at hand; a new sequence is opened only when none fits.
 
 Pieces are dealt at random into groups of about ``group_pieces``, each packed by one
-task. A group ends with a sequence or two that are not full, whatever its size.
+task. A group ends with a sequence or two that are not full, whatever its size. Only the
+lengths of pieces are grouped; token ids stay in the stored pieces.
 
 Null texts count as empty: they become the closing token alone. Rows that repeat are
-packed each for itself.
+packed each for itself. Texts of any length are read, also those with very long runs of
+white space.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,6 +30,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from feedstar.llm.corpus import read_table
 from feedstar.session import stage_table
@@ -34,8 +38,9 @@ from feedstar.session import stage_table
 # How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-# Most token ids that a group holds on average, where pieces carry them: a task has them all in memory.
-GROUP_TOKENS = 16_000_000
+# The fast tokenizer can't split texts with runs of white space near a million characters.
+LONG_SPACE = re.compile(r"\s{100000}")
+BATCH_TOKENS = 1_000_000  # token ids that leave a task at once
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, deal long"
 
 
@@ -45,8 +50,11 @@ def load_tokenizer(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
 
 
-def encode(tokenizer: tiktoken.Encoding, text: str | None) -> list[int]:
+def encode(tokenizer: tiktoken.Encoding, text: str | None, whole: Callable[[str], list[int]]) -> list[int]:
+    """The token ids of a text; ``whole`` encodes those that the fast tokenizer can't."""
     text = text or ""
+    if len(text) >= 100_000 and LONG_SPACE.search(text):
+        return whole(text)
     return tokenizer.encode(text, allowed_special="all") if END_OF_TEXT in text else tokenizer.encode_ordinary(text)
 
 
@@ -60,19 +68,33 @@ def tokenize(docs: DataFrame, ranks_file: str, length: int = 2048, end_id: int =
     """The pieces of every document; with ``keep_ids`` also their token ids."""
     with open(ranks_file, "rb") as f:
         ranks = f.read()
+    with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as f:
+        definition = f.read()
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load_tokenizer(ranks)
+
+        def whole(text: str) -> list[int]:
+            return Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+
+        def table(found: list[tuple]) -> pd.DataFrame:
+            out = pd.DataFrame(found, columns=columns)
+            out.insert(5, "deal", rng.integers(0, 1 << 40, len(out)))
+            return out.astype({"doc_id": "Int64"})
+
         rng = np.random.default_rng(TaskContext.get().partitionId())
         for rows in batches:
-            found = []
+            found, tokens = [], 0
             for doc_id, text in zip(rows["doc_id"], rows["text"], strict=True):
-                ids = np.array([*encode(tokenizer, text), end_id], "<u4")
+                ids = np.array([*encode(tokenizer, text, whole), end_id], "<u4")
                 for k, (a, b) in enumerate(cut(len(ids), length)):
                     found.append((doc_id, k, a, b - a, zlib.crc32(ids[a:b].tobytes()), *([ids[a:b].astype(np.int32)] if keep_ids else [])))
-            out = pd.DataFrame(found, columns=["doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])])
-            out.insert(5, "deal", rng.integers(0, 1 << 40, len(out)))
-            yield out.astype({"doc_id": "Int64"})
+                tokens += len(ids)
+                if tokens >= BATCH_TOKENS:
+                    yield table(found)
+                    found, tokens = [], 0
+            yield table(found)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pieces, PIECES + ", ids array<int>" * keep_ids)
 
@@ -104,10 +126,7 @@ def place(lengths: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def pack(pieces: DataFrame, length: int = 2048, group_pieces: int = 50_000) -> DataFrame:
     """Give every piece its ``sequence_id`` and its ``offset`` there."""
-    count, tokens = pieces.agg(F.count("*"), F.sum("length")).first()
-    groups = max(1, round(count / group_pieces))
-    if "ids" in pieces.columns:
-        groups = max(groups, -(-(tokens or 0) // GROUP_TOKENS))
+    groups = max(1, round(pieces.count() / group_pieces))
 
     def fill(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "deal"], ascending=False)  # the same places if the task runs again
@@ -129,7 +148,12 @@ def pack_documents(docs: DataFrame, ranks_file: str, length: int = 2048, keep_id
 
     With ``keep_ids`` every piece has its token ids, from which ``sequences`` builds the training sequences.
     """
-    return pack(stage_table(docs.sparkSession, tokenize(docs, ranks_file, length, keep_ids=keep_ids), "pieces"), length)
+    pieces = tokenize(docs, ranks_file, length, keep_ids=keep_ids)
+    if not keep_ids:
+        return pack(stage_table(docs.sparkSession, pieces, "pieces"), length)
+    pieces = stage_table(docs.sparkSession, pieces.withColumn("number", F.monotonically_increasing_id()), "pieces")
+    places = pack(pieces.select("number", "length", "deal"), length).select("number", "sequence_id", "offset")
+    return pieces.drop("deal").join(places, "number").drop("number")
 
 
 def default_ranks() -> str:
