@@ -8,13 +8,15 @@ document, the smallest document id that it can reach over links.
 2. Hashing deals a set's n-grams into small groups. Linked sets differ in so few n-grams
    that they have whole groups in common, so a set is looked up by the hashes of some of
    its groups. Sets that only share a passage rarely agree on a whole group.
-   Up to ``KEYS`` groups are used. For sets that need no more this finds every link; in
-   larger ones a pair right at the threshold goes unseen with a chance below 1e-9.
+   One group more than linked sets can differ in would find every link. Large sets need
+   fewer: so many that a link goes unseen with a smaller chance than two n-grams share a hash.
 3. In every lookup group each set is compared with the one that shares most with others,
    which joins near copies without listing their pairs.
 4. Where a lookup group still holds sets of different components, all of them are compared.
    The numbers of n-grams per hash class are points of a tree like an R-tree; the sum of
-   coordinate minima bounds the overlap, and only pairs that can reach the threshold go on.
+   coordinate minima bounds the overlap. Pairs that pass are held against a finer division,
+   of which only odd and even numbers are kept: each class where two sets differ in that
+   stands for an n-gram that one of them lacks. Only pairs that can reach the threshold go on.
 5. Surviving pairs are verified on their full sets.
 
 Large lookup groups are cut into chunks that are compared pairwise in separate tasks.
@@ -28,15 +30,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstar.llm.components import components
 from feedstar.llm.corpus import read_table, row_id
 from feedstar.session import stage_table
 
-KEYS = 48
 CLASSES = 64  # coordinates of a point
+PARITIES = 2048  # classes of the finer division
 CHUNK = 2048
 ODD = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
@@ -90,7 +92,11 @@ def group_size(threshold: float) -> float:
 
 
 def lookup_keys(grams: np.ndarray, threshold: float) -> np.ndarray:
-    """Hashes of whole groups of n-grams, of which two linked sets have at least one in common."""
+    """Hashes of whole groups of n-grams, of which two linked sets have at least one in common.
+
+    The groups of lowest hash are taken. Each is the same in a linked set unless one of the differing n-grams is
+    dealt into it, so the chance that all of them miss falls with every further group; it is kept below 2**-64.
+    """
     n = len(grams)
     differ = int((1 - threshold) / threshold * n + 1e-9)
     scale = 1 << (n.bit_length() - 1)
@@ -104,26 +110,33 @@ def lookup_keys(grams: np.ndarray, threshold: float) -> np.ndarray:
         keys = np.sort(mix(np.add.reduceat(mix(grams), first) + group[first] * ODD + np.uint64(low)))
         if len(keys) <= differ:  # too few groups to be sure: such sets all meet
             keys = np.append(keys, np.uint64(low))
-        found.append(keys[: min(differ + 1, KEYS)] if len(keys) > differ + 1 else keys)
+        missed = 1 - np.exp(-max(1, differ) / float(groups))
+        found.append(keys[: min(differ + 1, int(np.ceil(-65 * np.log(2) / np.log(missed))))])
     return np.concatenate(found)
 
 
 def describe(docs: DataFrame, n_words: int, threshold: float) -> DataFrame:
-    """Per document: the hash and size of its set, its lookup keys and its point."""
+    """Per document: the hash and size of its set and its lookup keys."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = []
             for text in rows["text"]:
                 grams = ngrams(text, n_words)
-                point = np.bincount((grams & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES).astype("<i4")
                 whole = mix(np.add.reduce(mix(grams), dtype=np.uint64, keepdims=True) + np.uint64(len(grams)))
-                found.append((whole.view(np.int64)[0], len(grams), lookup_keys(grams, threshold).view(np.int64) if len(grams) else [], point.tobytes()))
-            out = pd.DataFrame(found, columns=["whole", "n", "keys", "point"])
+                found.append((whole.view(np.int64)[0], len(grams), lookup_keys(grams, threshold).view(np.int64) if len(grams) else []))
+            out = pd.DataFrame(found, columns=["whole", "n", "keys"])
             out.insert(0, "doc_id", rows["doc_id"].to_numpy())
             yield out
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(sets, "doc_id long, whole long, n long, keys array<long>, point binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(sets, "doc_id long, whole long, n long, keys array<long>")
+
+
+def counts(grams: np.ndarray) -> tuple[bytes, bytes]:
+    """A set's point, and for each class of the finer division whether it holds an odd number of n-grams."""
+    point = np.bincount((grams & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES).astype("<i4")
+    fine = np.bincount(((grams >> np.uint64(6)) & np.uint64(PARITIES - 1)).astype(np.int64), minlength=PARITIES)
+    return point.tobytes(), np.packbits(fine & 1).tobytes()
 
 
 class CountTree:
@@ -150,13 +163,15 @@ def possible_pairs(rows: pd.DataFrame, threshold: float) -> Iterator[tuple[int,
     rows = rows.sort_values(["n", "node"])
     n, node, component, side = (rows[c].to_numpy() for c in ("n", "node", "component", "side"))
     points = np.frombuffer(b"".join(rows["point"]), "<i4").reshape(-1, CLASSES)
+    odd = np.frombuffer(b"".join(rows["odd"]), np.uint64).reshape(len(rows), -1)
     tree = CountTree(points)
     for i in range(len(rows) - 1):
         # Partners are at least as large; overlap >= threshold / (1 + threshold) * (n + partner's n).
         near = tree.search(points[i], threshold / (1 + threshold) * 2 * n[i] - 1e-6)
         near = near[(near > i) & (n[near] * threshold <= n[i] + 1e-6)]
         near = near[(component[near] != component[i]) & ((side[near] != side[i]) | (side[i] < 0))]
-        bound = np.minimum(points[near], points[i]).sum(1)
+        differ = np.bitwise_count(odd[near] ^ odd[i]).sum(1, dtype=np.int64)
+        bound = np.minimum(np.minimum(points[near], points[i]).sum(1), (n[near] + n[i] - differ) / 2)
         for j in near[bound >= threshold / (1 + threshold) * (n[near] + n[i]) - 1e-6]:
             yield min(node[i], node[j]), max(node[i], node[j])
 
@@ -164,7 +179,7 @@ def possible_pairs(rows: pd.DataFrame, threshold: float) -> Iterator[tuple[int,
 def compare_groups(members: DataFrame, threshold: float) -> DataFrame:
     """``a, b``: all pairs of a lookup group that the points leave possible.
 
-    ``members`` has ``key, size, node, n, component, point``. Groups above ``CHUNK`` sets are
+    ``members`` has ``key, size, node, n, component, point, odd``. Groups above ``CHUNK`` sets are
     cut into chunks, and each pair of chunks is a group of its own; small groups share tasks.
     """
     chunks = F.ceil(F.col("size") / CHUNK)
@@ -172,7 +187,7 @@ def compare_groups(members: DataFrame, threshold: float) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1))
     dealt = members.withColumn("chunk", chunk).withColumn("other", other)
     dealt = dealt.select(
-        "key", "node", "n", "component", "point",
+        "key", "size", "node", "n", "component", "point", "odd",
         F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j"),
         # Between two chunks only pairs across them are new; inside one (-1) all are.
         F.when(F.col("chunk") == F.col("other"), -1).otherwise(F.when(F.col("chunk") < F.col("other"), 0).otherwise(1)).alias("side"),
@@ -184,8 +199,7 @@ def compare_groups(members: DataFrame, threshold: float) -> DataFrame:
         found = {p for _, group in rows.groupby(["key", "i", "j"]) if len(group) > 1 for p in possible_pairs(group, threshold)}
         return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
 
-    dealt = dealt.join(members.select("key", "size").distinct(), "key").withColumn("task", task)
-    return dealt.groupBy("task").applyInPandas(pairs, "a long, b long").distinct()
+    return dealt.withColumn("task", task).groupBy("task").applyInPandas(pairs, "a long, b long").distinct()
 
 
 def verify(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -209,11 +223,11 @@ def similar_groups(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) ->
     """``doc_id, n_shingles, component_id`` for every document."""
     spark = docs.sparkSession
     described = stage_table(spark, describe(docs, n_words, threshold), "ngram-sets")
-    nodes = described.where("n > 0 AND doc_id IS NOT NULL").groupBy("whole", "n").agg(F.min("doc_id").alias("node"), F.min_by(F.struct("keys", "point"), "doc_id").alias("x"))
-    nodes = stage_table(spark, nodes.select("whole", "n", "node", "x.*"), "ngram-nodes")
-    members = nodes.select(F.explode(F.array_distinct("keys")).alias("key"), "node", "n")
-    shared = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = stage_table(spark, members.join(shared, "key"), "ngram-lookups")
+    real = described.where("n > 0 AND doc_id IS NOT NULL")
+    keys = real.groupBy("whole", "n").agg(F.min("doc_id").alias("node"), F.min_by("keys", "doc_id").alias("keys"))
+    members = keys.select(F.explode(F.array_distinct("keys")).alias("key"), "node", "n")
+    members = members.withColumn("size", F.count("*").over(Window.partitionBy("key"))).where("size > 1")
+    members = stage_table(spark, members, "ngram-lookups")
 
     weight = members.groupBy("node").agg(F.sum("size").alias("weight"))
     weighed = members.join(weight, "node")
@@ -236,10 +250,18 @@ def similar_groups(docs: DataFrame, n_words: int = 5, threshold: float = 0.8) ->
 
     placed = members.join(found, "node", "left").withColumn("component", component(F.col("node")))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
-    rest = stage_table(spark, placed.join(open_keys, "key").join(nodes.select("node", "point"), "node"), "open-lookups")
+    rest = placed.join(open_keys, "key")
+
+    @F.pandas_udf("point binary, odd binary")
+    def described_sets(grams: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([counts(np.frombuffer(x, np.uint64)) for x in grams], columns=["point", "odd"])
+
+    points = sets.join(rest.select("node").distinct(), "node", "left_semi").select("node", described_sets("grams").alias("x"))
+    rest = stage_table(spark, rest.join(points.select("node", "x.*"), "node"), "open-lookups")
     more = stage_table(spark, verify(compare_groups(rest, threshold).join(to_centre, ["a", "b"], "left_anti"), sets, threshold), "links")
     if not more.isEmpty():
         found = components(links.unionByName(more))
+    nodes = real.groupBy("whole", "n").agg(F.min("doc_id").alias("node"))
     named = nodes.join(found, "node", "left").select("whole", "n", component(F.col("node")).alias("component_id"))
     return described.join(named, ["whole", "n"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
@@ -255,4 +277,4 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Documents without an id come last; those of equal text count as one row that repeats.
     """
     dropped = similar_groups(docs.select(row_id(docs).alias("doc_id"), "text")).where("component_id <> doc_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, row_id(docs) == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, row_id(docs) == dropped["_dropped"], "left_anti")
