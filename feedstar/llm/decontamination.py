@@ -173,4 +173,4 @@ def leaked_items(spark, tables_dir: str) -> DataFrame:
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     found = find_leaks(docs.select(row_id(docs).alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(found, row_id(docs) == F.col("_leaked"), "left_anti")
+    return docs.join(found, row_id(docs) == found["_leaked"], "left_anti")

@@ -271,14 +271,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     named = docs.select(row_id(docs).alias("doc_id"), "text")
     found = remove_repeats(named).where("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"), F.col("kept").alias("_kept")).dropDuplicates(["_id", "_tag"])
-    same = (row_id(docs) == F.col("_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_tag"))
+    same = (row_id(docs) == found["_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == found["_tag"])
 
     @F.pandas_udf("string")
     def decode(kept: pd.Series) -> pd.Series:
         return kept.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
 
-    cut = F.col("_tag").isNotNull()
-    joined = docs.join(found, same, "left").where(~cut | (F.octet_length("_kept") > 0))
-    text = F.when(cut, decode("_kept")).otherwise(docs["text"])
+    cut = found["_tag"].isNotNull()
+    joined = docs.join(found, same, "left").where(~cut | (F.octet_length(found["_kept"]) > 0))
+    text = F.when(cut, decode(found["_kept"])).otherwise(docs["text"])
     changed = {"text": text} | ({"n_chars": F.when(cut, F.length(text)).otherwise(docs["n_chars"]).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
     return joined.select([changed[c].alias(c) if c in changed else docs[c] for c in docs.columns])
