@@ -18,6 +18,8 @@ Layout under the warehouse root::
                                     (the run's facts counted per category, site, day, weekday)
     runs/load_batch=N/              max_fact_id (highest fact id after the run)
     cursors/load_batch=N/           site, site_ord, url, last_title
+    snapshot_tops/load_batch=N/     snapshot_id, site, fetched_at, top_title
+                                    (every snapshot the run loaded, with its newest headline)
     quarantine/load_batch=N/        snapshot_id, site, fetched_at, item_pos, reason
     raw/batch_id=B/                 UTF-8 JSON raw items of fetch batch B
     staging/batch_id=B/             staged items of fetch batch B
@@ -59,6 +61,13 @@ QUARANTINE = T.StructType([
 # fingerprint lookup of re-read items) prune whole folders.
 SUBPARTITIONS = {"news_facts": ["pub_date"]}
 
+SNAPSHOT_TOPS = T.StructType([
+    T.StructField("snapshot_id", T.LongType()),
+    T.StructField("site", T.StringType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("top_title", T.StringType()),
+])
+
 RUNS = T.StructType([T.StructField("max_fact_id", T.LongType())])
 
 FACT_SUMMARY = T.StructType([
@@ -75,6 +84,7 @@ STAR_TABLES = {
     "news_facts": FACTS,
     "fact_summary": FACT_SUMMARY,
     "runs": RUNS,
+    "snapshot_tops": SNAPSHOT_TOPS,
     "cursors": T.StructType([*FEED_REGISTRY.fields, T.StructField("cursor_at", T.TimestampNTZType())]),
     "quarantine": QUARANTINE,
 }
@@ -247,6 +257,16 @@ class Warehouse:
         newest = versions.select(F.max(BATCH)).scalar()
         return versions.filter(F.col(BATCH) == newest).drop(BATCH)
 
+    def first_cursors(self, registry: DataFrame, batch: int) -> DataFrame:
+        """The cursors that feeds had before any snapshot of theirs was loaded here."""
+        versions = self.before("cursors", batch).select(*registry.columns).unionByName(registry)
+        return versions.where("cursor_at IS NULL")
+
+    def next_batch(self) -> int:
+        """The id after the newest completed run; a run that failed before completing gives its id to the next."""
+        newest = self.completed_batches().agg(F.max(BATCH)).first()[0]
+        return 1 if newest is None else int(newest) + 1
+
     def star_facts(self) -> DataFrame:
         """Facts of completed runs in the fact table's own columns."""
         return self.completed("news_facts").select("id", "category_num", "site_num", "date_and_time", "date_of_week")

@@ -39,11 +39,9 @@ def stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     wh = Warehouse(spark, f"{work}/warehouse", base=star_base(t))
     snapshots = load_stream.read_snapshot_stream(spark, *stream_source(spark, tables_dir, "feed_snapshots"))
-    checkpoint = f"{work}/checkpoint"
-    q = load_stream.start_stream_load(
-        spark, snapshots, wh, t.category_aliases, t.allowed_categories, checkpoint, reporting_date(spark)
+    load_stream.load_available(
+        spark, snapshots, wh, t.category_aliases, t.allowed_categories, f"{work}/checkpoint", reporting_date(spark)
     )
-    q.awaitTermination()
     return load_stream.stream_facts(wh, 1)
 
 

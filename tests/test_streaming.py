@@ -1,13 +1,20 @@
 """Streams equal their batch jobs, across micro-batches and a restart from the checkpoint."""
 
+import datetime as dt
+
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from feedstar.operators import facts as fm
 from feedstar.operators import marts
-from feedstar.plans.jobs import reporting_date
+from feedstar.plans.jobs import reporting_date, star_base
 from feedstar.sources.tables import Tables
+from feedstar.sources.warehouse import Warehouse
 from feedstar.streaming import facts as fs
+from feedstar.streaming import load as ls
+from tests import brute
 
 
 def _land(tables_dir, landing, parts):
@@ -54,47 +61,61 @@ def test_category_summary_stream(spark, sf001, tmp_path):
         want.withColumn("avg_per_day", F.round("avg_per_day", 9)))
 
 
-def test_stream_load_restart_equals_one_load(spark, odd, tmp_path):
-    from feedstar.plans.jobs import star_base
-    from feedstar.sources.warehouse import Warehouse
-    from feedstar.streaming import load as ls
-    from tests import brute
+COLUMNS = ["id", "category_num", "category", "site_num", "site", "date_and_time", "date_of_week"]
 
-    import pyarrow.compute as pc
 
-    table = pq.read_table(f"{odd}/feed_snapshots.parquet").sort_by([("fetched_at", "ascending"), ("snapshot_id", "ascending")])
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    # Each landed file holds whole fetch runs, as a fetcher writes them.
-    runs = sorted(set(table.column("fetched_at").to_pylist()))
-    cut1, cut2 = runs[len(runs) // 3], runs[2 * len(runs) // 3]
-    ts = table.column("fetched_at")
-    parts = [
-        table.filter(pc.less(ts, cut1)),
-        table.filter(pc.and_(pc.greater_equal(ts, cut1), pc.less(ts, cut2))),
-        table.filter(pc.greater_equal(ts, cut2)),
-    ]
+@pytest.fixture
+def landing(spark, odd, tmp_path):
+    """A function that lands snapshot files and streams them into a warehouse on top of the odd tables' star."""
     t = Tables(spark, odd)
-    wh = Warehouse(spark, str(tmp_path / "wh"), base=star_base(t))
-    ckpt = str(tmp_path / "ckpt")
-
-    def run():
-        stream = ls.read_snapshot_stream(spark, str(landing), files_per_trigger=1)
-        ls.start_stream_load(spark, stream, wh, t.category_aliases, t.allowed_categories, ckpt,
-                             reporting_date(spark)).awaitTermination()
-
-    pq.write_table(parts[0], f"{landing}/part-000.parquet")
-    run()
-    # The job stops; two more files land and the stream resumes from its checkpoint.
-    pq.write_table(parts[1], f"{landing}/part-001.parquet")
-    pq.write_table(parts[2], f"{landing}/part-002.parquet")
-    run()
-    cols = ["id", "category_num", "category", "site_num", "site", "date_and_time", "date_of_week"]
-    got = sorted(tuple(r[c] for c in cols) for r in ls.stream_facts(wh, 1).collect())
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    warehouse = Warehouse(spark, str(tmp_path / "wh"), base=star_base(t))
+
+    def load(*parts, checkpoint="ckpt", files_per_trigger=1):
+        for part in parts:
+            pq.write_table(part, f"{folder}/part-{len(list(folder.iterdir())):03d}.parquet")
+        stream = ls.read_snapshot_stream(spark, str(folder), files_per_trigger=files_per_trigger)
+        ls.load_available(spark, stream, warehouse, t.category_aliases, t.allowed_categories, str(tmp_path / checkpoint), reporting_date(spark))
+        return sorted(tuple(r[c] for c in COLUMNS) for r in ls.stream_facts(warehouse, 1).collect())
+
+    return load
+
+
+def test_stream_load_of_split_runs_equals_one_load(odd, landing):
+    """Files end in the middle of fetch runs; the job stops between two runs and goes on."""
+    table = pq.read_table(f"{odd}/feed_snapshots.parquet").sort_by([("fetched_at", "ascending"), ("site", "descending")])
+    at = table.column("fetched_at").to_pylist()
+    stop = at.index(sorted(set(at))[3])
+    first, rest = table.slice(0, stop), table.slice(stop)
+    landing(first.slice(0, stop // 2), first.slice(stop // 2))
+    half = rest.num_rows // 2
+    got = landing(rest.slice(0, half), rest.slice(half))
     assert got == sorted(brute.incremental_load(odd))
-    assert sorted(r[0] for r in wh.completed_batches().collect()) == [0, 1, 2, 3]
-    # A new checkpoint continues after the newest run instead of reusing run ids.
-    assert ls.batch_base(spark, wh, str(tmp_path / "ckpt2")) == 4
+    # A new checkpoint reads the same files again and finds nothing new.
+    assert landing(checkpoint="second", files_per_trigger=None) == got
+
+
+def feed(snapshot, day, site, titles):
+    """A snapshot made up for these tests, with its newest item first."""
+    items = "".join(f"<item><title>{t}</title><category>Спорт</category><pubDate>Thu, 17 Dec 2026 10:00:00 +0300</pubDate></item>" for t in titles)
+    return {"snapshot_id": snapshot, "batch_id": day, "site": site, "fetched_at": dt.datetime(2027, 1, day), "http_status": 200, "xml": f"<rss><channel>{items}</channel></rss>"}
+
+
+def test_late_snapshots_load_what_is_missing(odd, landing):
+    schema = pq.read_schema(f"{odd}/feed_snapshots.parquet")
+
+    def part(*rows):
+        return pa.Table.from_pylist([*rows], schema=schema)
+
+    early = landing(part(feed(9001, 1, "A", "ba"), feed(9003, 3, "A", "gfe"), feed(9004, 3, "B", "x")))
+    assert len(early) == 6
+    # The snapshot between them has two items that were gone from the feed by the third day.
+    late = landing(part(feed(9002, 2, "A", "edcba")))
+    assert late[:6] == early and len(late) == 8 and [r[0] for r in late[6:]] == [early[-1][0] + 1, early[-1][0] + 2]
+    # The cursor still names the newest headline.
+    after = landing(part(feed(9005, 4, "A", "hgfed")))
+    assert after[:8] == late and len(after) == 9
 
 
 def test_category_report_stream(spark, sf001, tmp_path):
