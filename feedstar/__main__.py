@@ -14,6 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from feedstar.operators.inspection import sort_mart
 from feedstar.plans import jobs
 from feedstar.streaming import jobs as stream_jobs
 
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir")
     parser.add_argument("--out", help="write the result as Parquet to this new location")
     parser.add_argument("--as-of", help="reporting date, YYYY-MM-DD")
+    parser.add_argument("--sort", help="show or write the rows in order of these columns, separated by commas")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
@@ -47,6 +49,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.as_of:
         active.conf.set("feedstar.as_of", args.as_of)
     result = registry[args.job](active, args.tables_dir)
+    if args.sort:
+        result = sort_mart(result, args.sort.split(","))
     if args.out:
         result.write.parquet(args.out)
     else:

@@ -66,6 +66,23 @@ def unify_categories(
     return bucket_unknown(mapped, allowed, col="_mapped", out=out).drop("_mapped")
 
 
+def unify_as_of(items: DataFrame, versions: DataFrame, allowed: DataFrame, at: str = "fetched_at") -> DataFrame:
+    """Add ``rule_from`` and ``unified``: the category by the rules in force at time ``at`` of each item.
+
+    ``versions`` has ``alias, target, valid_from``; a version holds until the next one of its alias, and a null
+    target maps to nothing. ``rule_from`` is null where the alias had no version yet. The versions of an alias
+    travel as one sorted array, so items meet one row of rules however often these changed.
+    """
+    history = versions.where("alias IS NOT NULL").groupBy(F.col("alias").alias("_alias")).agg(
+        F.sort_array(F.collect_set(F.struct("valid_from", "target"))).alias("_versions")
+    )
+    joined = items.join(broadcast_if_small(history), F.col("category") == F.col("_alias"), "left")
+    begun = F.filter("_versions", lambda v: v["valid_from"] <= F.col(at))
+    ruled = joined.withColumn("_rule", F.try_element_at(begun, F.lit(-1))).withColumn("rule_from", F.col("_rule.valid_from"))
+    ruled = ruled.withColumn("_mapped", F.coalesce("_rule.target", "category")).drop("_alias", "_versions", "_rule")
+    return bucket_unknown(ruled, allowed, col="_mapped", out="unified").drop("_mapped")
+
+
 def compare_rule_copies(items: DataFrame, aliases: DataFrame, allowed: DataFrame) -> DataFrame:
     """Per raw label: item count, unified label under all rules and under each copy."""
     labels = items.groupBy("category").agg(F.count(F.lit(1)).alias("items"))

@@ -24,6 +24,7 @@ from feedstar.operators import marts
 from feedstar.operators import quality
 from feedstar.operators import staging
 from feedstar.operators import taxonomy as tax
+from feedstar.operators.sizing import spread
 from feedstar.sources import registry as reg
 from feedstar.sources import rss
 from feedstar.sources.tables import Tables
@@ -360,6 +361,15 @@ def find_reprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.find_reprints(Tables(spark, tables_dir).news_items)
 
 
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.feed_outages(spread(Tables(spark, tables_dir).feed_snapshots))
+
+
+def category_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audit.category_bursts(t.news_facts, t.news_categories, reporting_date(spark))
+
+
 def reconcile_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return audit.reconcile_star(t.news_items, t.category_aliases, t.allowed_categories, t.news_facts, t.news_categories, t.news_sites)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedstar.sources.schemas import FEED_SNAPSHOTS
@@ -98,7 +98,12 @@ def land_feeds(registry: DataFrame, path: str, fetched_at: dt.datetime, batch_id
     They start with the columns of ``feed_snapshots``, so any load run takes them as they are.
     """
     write_partitions(fetch_feeds(registry, fetched_at, batch_id, timeout=timeout), path, "batch_id")
-    landed = registry.sparkSession.read.schema(FETCH_SCHEMA).parquet(path).where(F.col("batch_id") == batch_id)
+    return landed_feeds(registry.sparkSession, path, batch_id)
+
+
+def landed_feeds(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The responses that ``land_feeds`` stored for one run."""
+    landed = spark.read.schema(FETCH_SCHEMA).parquet(path).where(F.col("batch_id") == batch_id)
     return landed.select(*FEED_SNAPSHOTS.names, "url", "error")
 
 

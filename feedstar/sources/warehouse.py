@@ -17,6 +17,7 @@ Layout under the warehouse root::
     fact_summary/load_batch=N/      category_num, site_num, pub_date, date_of_week, n
                                     (the run's facts counted per category, site, day, weekday)
     runs/load_batch=N/              max_fact_id (highest fact id after the run)
+    updates/load_batch=N/           run, position, step (finished steps of a scheduled run)
     cursors/load_batch=N/           site, site_ord, url, last_title
     snapshot_tops/load_batch=N/     snapshot_id, site, fetched_at, top_title
                                     (every snapshot the run loaded, with its newest headline)
@@ -70,6 +71,12 @@ SNAPSHOT_TOPS = T.StructType([
 
 RUNS = T.StructType([T.StructField("max_fact_id", T.LongType())])
 
+UPDATES = T.StructType([
+    T.StructField("run", T.StringType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("step", T.StringType()),
+])
+
 FACT_SUMMARY = T.StructType([
     T.StructField("category_num", T.LongType()),
     T.StructField("site_num", T.LongType()),
@@ -84,6 +91,7 @@ STAR_TABLES = {
     "news_facts": FACTS,
     "fact_summary": FACT_SUMMARY,
     "runs": RUNS,
+    "updates": UPDATES,
     "snapshot_tops": SNAPSHOT_TOPS,
     "cursors": T.StructType([*FEED_REGISTRY.fields, T.StructField("cursor_at", T.TimestampNTZType())]),
     "quarantine": QUARANTINE,

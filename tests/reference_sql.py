@@ -8,6 +8,7 @@ AS_OF = jobs.REPORTING_DATE
 
 PAIRS = {
     "find_reprints": (jobs.find_reprints, audit.FIND_REPRINTS_SQL),
+    "category_bursts": (jobs.category_bursts, audit.CATEGORY_BURSTS_SQL),
     "reconcile_star": (jobs.reconcile_star, audit.RECONCILE_STAR_SQL),
     "category_totals": (jobs.category_totals, facts.CATEGORY_TOTALS_SQL),
     "category_recent": (jobs.category_recent, facts.CATEGORY_RECENT_SQL),
