@@ -19,8 +19,9 @@ Layout under the warehouse root::
     runs/load_batch=N/              max_fact_id (highest fact id after the run)
     updates/load_batch=N/           run, position, step (finished steps of a scheduled run)
     cursors/load_batch=N/           site, site_ord, url, last_title
-    snapshot_tops/load_batch=N/     snapshot_id, site, fetched_at, top_title
-                                    (every snapshot the run loaded, with its newest headline)
+    snapshot_tops/load_batch=N/     snapshot_id, site, fetched_at, top_title, cursor
+                                    (every snapshot the run loaded, with its newest headline and
+                                    the one it was cut at)
     quarantine/load_batch=N/        snapshot_id, site, fetched_at, item_pos, reason
     raw/batch_id=B/                 UTF-8 JSON raw items of fetch batch B
     staging/batch_id=B/             staged items of fetch batch B
@@ -67,6 +68,7 @@ SNAPSHOT_TOPS = T.StructType([
     T.StructField("site", T.StringType()),
     T.StructField("fetched_at", T.TimestampNTZType()),
     T.StructField("top_title", T.StringType()),
+    T.StructField("cursor", T.StringType()),
 ])
 
 RUNS = T.StructType([T.StructField("max_fact_id", T.LongType())])
