@@ -40,18 +40,18 @@ FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
     "promotion recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored "
-    "subscribe teaser toolbar widget complementary contentinfo alert gdpr paywall".split()
+    "subscribe teaser toolbar complementary contentinfo alert gdpr paywall".split()
 )
 CONTENT_NAMES = frozenset("article articlebody entry main post story".split())
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<code>script|style)\b[^>]*(?:(?<=/)>|>.*?(?:</(?P=code)\s*>|\Z)|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
 COMMENT_NAMES = frozenset("comment comments disqus replies reply respond".split())
-# A name such as with-sidebar, no-comments or comments-open tells what a part of the page has, not what it is.
-HAS = re.compile(r"(?:^|[-_])(?:with|without|no|has|have)(?:[-_]|(?=[A-Z])).*|.*[-_](?:open|opened|closed|enabled|disabled|allowed)$")
+# A name such as with-sidebar, no-comments, comments-open or ad-free tells what a part of the page has, not what it is.
+HAS = re.compile(r"(?:^|[-_])(?:with|without|no|has|have)(?:[-_]|(?=[A-Z])).*|.*[-_](?:open|opened|closed|enabled|disabled|allowed|free)$")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -215,6 +215,7 @@ def blocks(page: str | None) -> list[tuple[str, int, float]]:
     linked = 0
     links = 0  # open <a> elements
     around: list[tuple[str, int]] = [("", UNKNOWN)]  # open elements that are not inline, with their place
+    opened: dict[str, int] = defaultdict(int)  # how many of them there are of each tag
 
     def close() -> None:
         nonlocal linked
@@ -248,7 +249,7 @@ def blocks(page: str | None) -> list[tuple[str, int, float]]:
             links = 0 if m["end"] else 1
         if not tag or tag in INLINE and not m["end"] and place_of(tag, m["attrs"], around[-1][1]) is None:
             continue
-        if m["end"] and tag in INLINE and all(tag != t for t, _ in around):
+        if m["end"] and tag in INLINE and not opened[tag]:
             continue
         close()
         if tag in VOID or tag == "p":
@@ -256,9 +257,12 @@ def blocks(page: str | None) -> list[tuple[str, int, float]]:
         elif not m["end"]:
             place = place_of(tag, m["attrs"], around[-1][1])
             around.append((tag, around[-1][1] if place is None else place))
-        elif any(tag == t for t, _ in around):
-            while around.pop()[0] != tag:
-                pass
+            opened[tag] += 1
+        elif opened[tag]:
+            last = ""
+            while last != tag:
+                last = around.pop()[0]
+                opened[last] -= 1
     add(page[at:])
     close()
     return found
