@@ -22,9 +22,13 @@ from feedstar.functions.dates import age_days, pub_date
 from feedstar.functions.numbers import round_half_away
 from feedstar.operators.facts import remaining_facts
 from feedstar.operators.sizing import broadcast_if_small
+from feedstar.session import stage_table
 
 WEEKDAY_COLUMNS = [("mon", "Mon"), ("tue", "Tue"), ("wed", "Wed"), ("thu", "Thu"), ("fri", "Fri"), ("sat", "Sat"), ("sun", "Sun")]
 
+# Tasks that share the site pairs of one category.
+FAN_OUT_PARTS = 16
+
 
 def mart_summary(facts: DataFrame, categories: DataFrame, as_of: dt.date) -> DataFrame:
     """Remaining facts counted per (category_num, site_num, pub_date, date_of_week) as ``n``."""
@@ -108,6 +112,30 @@ def mart_peak_day(summary: DataFrame, categories: DataFrame) -> DataFrame:
     return _label_categories(_peak(summary), categories).select("id", "category", "peak_day", "peak_count")
 
 
+def mart_history(summary: DataFrame, categories: DataFrame, as_of: dt.date) -> DataFrame:
+    """The category summary and the busiest day for every reporting date up to ``as_of``, in one pass.
+
+    One row per date and category that has published by then. Facts after a date don't count for it. Each
+    date continues from the one before, so the work grows with the days and not with their square.
+    """
+    per_day = summary.groupBy("category_num", "pub_date").agg(F.sum("n").alias("n"))
+    begun = per_day.select(F.min("pub_date")).scalar()
+    days = per_day.groupBy("category_num").agg(F.min("pub_date").alias("first"))
+    days = days.select("category_num", F.explode(F.sequence("first", F.lit(as_of))).alias("pub_date"))
+    calendar = days.join(per_day, ["category_num", "pub_date"], "left")
+    so_far = Window.partitionBy("category_num").orderBy("pub_date")
+    last_two = so_far.rowsBetween(-1, 0)
+    busiest = F.max(F.when(F.col("n").isNotNull(), F.struct("n", "pub_date"))).over(so_far)
+    rolled = calendar.select(
+        F.col("pub_date").alias("as_of"), "category_num", F.sum("n").over(so_far).alias("news_all"),
+        F.coalesce(F.sum("n").over(last_two), F.lit(0)).alias("news_last_day"), busiest.alias("_best"),
+    )
+    return _label_categories(rolled, categories).select(
+        "as_of", "id", "category", "news_all", "news_last_day", (F.col("news_all") / (F.datediff("as_of", begun) + 1)).alias("avg_per_day"),
+        F.col("_best.pub_date").alias("peak_day"), F.col("_best.n").alias("peak_count"),
+    )
+
+
 def mart_weekday(summary: DataFrame, categories: DataFrame) -> DataFrame:
     """Per category and printed weekday token: the fact count."""
     per = summary.groupBy("category_num", "date_of_week").agg(F.sum("n").cast("bigint").alias("news_count"))
@@ -210,24 +238,20 @@ def mart_category_source_as_written(
     """
     cat_dim = broadcast_if_small(categories.select(F.col("id").alias("category_num"), "category"))
     site_dim = broadcast_if_small(sites.select(F.col("id").alias("site_num"), "site"))
-    base = (
-        _aged(facts.select("id", "category_num", "site_num", "date_and_time"), as_of)
-        .join(cat_dim, "category_num", "inner")
-        .join(site_dim, "site_num", "inner")
+    # Summed by ids first: names are attached to one row per category and site, not to every fact.
+    by_id = _aged(facts.select("id", "category_num", "site_num", "date_and_time"), as_of).groupBy("category_num", "site_num").agg(
+        F.sum("id").alias("all"), F.sum(F.when(F.col("_age") < 2, F.col("id"))).alias("recent")
     )
-    per = base.groupBy("category_num", "category", "site").agg(
-        F.sum("id").alias("sum_per_site_all"),
-        F.sum(F.when(F.col("_age") < 2, F.col("id"))).alias("_recent"),
-        F.count_if(F.col("_age") < 2).alias("_n_recent"),
+    per = by_id.join(cat_dim, "category_num").join(site_dim, "site_num").groupBy("category_num", "category", "site").agg(
+        F.sum("all").cast("bigint").alias("sum_per_site_all"), F.sum("recent").cast("bigint").alias("sum_per_site_last_day")
     )
-    a = per.select("category_num", "category", "site", "sum_per_site_all")
-    b = per.filter(F.col("_n_recent") > 0).select("category_num", F.col("_recent").alias("sum_per_site_last_day"))
-    return a.join(b, "category_num", "inner").select(
-        F.col("category_num").alias("id"),
-        "category",
-        "site",
-        F.col("sum_per_site_all").cast("bigint").alias("sum_per_site_all"),
-        F.col("sum_per_site_last_day").cast("bigint").alias("sum_per_site_last_day"),
+    # Stored, as both sides of the join read it. The salt splits a category's sites over several tasks.
+    per = stage_table(facts.sparkSession, per.withColumn("_salt", F.pmod(F.xxhash64("site"), F.lit(FAN_OUT_PARTS))), "category-sites")
+    recent = per.where("sum_per_site_last_day IS NOT NULL").select(
+        "category_num", "sum_per_site_last_day", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(FAN_OUT_PARTS - 1).cast("long"))).alias("_salt")
+    )
+    return per.drop("sum_per_site_last_day").join(recent, ["category_num", "_salt"]).select(
+        F.col("category_num").alias("id"), "category", "site", "sum_per_site_all", "sum_per_site_last_day"
     )
 
 
@@ -341,3 +365,11 @@ SELECT c.id, c.category, s.site, count(*)::BIGINT AS news_all,
 FROM remaining r JOIN news_categories c ON c.id = r.category_num JOIN news_sites s ON s.id = r.site_num
 GROUP BY c.id, c.category, s.site
 """
+
+MART_HISTORY_SQL = "WITH " + _REMAINING + """,
+per_day AS (SELECT category_num, pub_date, count(*) AS n FROM remaining GROUP BY ALL),
+dates AS (SELECT unnest(generate_series(min(pub_date), DATE '{as_of}', INTERVAL 1 DAY))::DATE AS as_of, min(pub_date) AS first FROM per_day)
+SELECT as_of, c.id, c.category, sum(n)::BIGINT AS news_all, coalesce(sum(n) FILTER (WHERE pub_date >= as_of - 1), 0)::BIGINT AS news_last_day,
+       sum(n)::DOUBLE / (as_of - any_value(first) + 1) AS avg_per_day, arg_max(pub_date, n * 1000000 + (pub_date - DATE '1970-01-01')) AS peak_day, max(n)::BIGINT AS peak_count
+FROM dates JOIN per_day ON pub_date <= as_of JOIN news_categories c ON c.id = category_num GROUP BY as_of, c.id, c.category
+"""

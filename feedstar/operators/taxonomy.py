@@ -14,7 +14,7 @@ distinct labels afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedstar.operators.sizing import broadcast_if_small
@@ -83,6 +83,35 @@ def unify_as_of(items: DataFrame, versions: DataFrame, allowed: DataFrame, at: s
     return bucket_unknown(ruled, allowed, col="_mapped", out="unified").drop("_mapped")
 
 
+def compared_form(label: Column) -> Column:
+    """A label as it is compared: in small letters, with single spaces and none around it."""
+    return F.trim(F.regexp_replace(F.lower(label), r"\p{IsWhite_Space}+", " "))
+
+
+def suggest_aliases(items: DataFrame, aliases: DataFrame, allowed: DataFrame) -> DataFrame:
+    """Publisher labels without a rule, with the known label that each most resembles and its target.
+
+    Resemblance is the edit distance of the compared forms. A suggestion may differ in at most a quarter of the
+    longer form's letters; a label without one has nulls. Only forms of like length are compared.
+    """
+    rules = alias_rules(aliases).select(F.col("alias").alias("nearest"), "target")
+    names = allowed.select(F.col("name").alias("nearest")).where("nearest IS NOT NULL").distinct()
+    known = rules.unionByName(names.join(rules.select("nearest"), "nearest", "left_anti").withColumn("target", F.col("nearest")))
+    unknown = items.where("category IS NOT NULL").groupBy("category").agg(F.count("*").alias("items"))
+    unknown = unknown.join(broadcast_if_small(known.select(F.col("nearest").alias("category"))), "category", "left_anti")
+    unknown = unknown.withColumn("form", compared_form(F.col("category")))
+
+    # A suggestion is at most a third of the label's own length away, so no other lengths can decide.
+    size = F.length("known_form")
+    lengths = F.sequence(F.ceil(size * 3 / 4).cast("int"), F.floor(size * 3 / 2).cast("int"))
+    by_length = known.withColumn("known_form", compared_form(F.col("nearest"))).withColumn("size", F.explode(lengths))
+    forms = unknown.select("form", F.length("form").alias("size")).distinct()
+    met = forms.join(broadcast_if_small(by_length), "size").withColumn("distance", F.levenshtein("form", "known_form"))
+    best = met.groupBy("form").agg(F.min(F.struct("distance", "nearest", "target", F.greatest("size", F.length("known_form")).alias("longer"))).alias("b"))
+    best = best.where(F.col("b.distance") * 4 <= F.col("b.longer")).select("form", "b.nearest", "b.target", "b.distance")
+    return unknown.join(best, "form", "left").select("category", "items", "nearest", "target", "distance")
+
+
 def compare_rule_copies(items: DataFrame, aliases: DataFrame, allowed: DataFrame) -> DataFrame:
     """Per raw label: item count, unified label under all rules and under each copy."""
     labels = items.groupBy("category").agg(F.count(F.lit(1)).alias("items"))
@@ -176,3 +205,24 @@ WITH u AS (
   FROM news_items i LEFT JOIN category_aliases a ON a.alias = i.category)
 SELECT category, (row_number() OVER (ORDER BY category COLLATE "binary") - 1)::BIGINT AS code FROM u
 """
+
+# Plain comparison of every label with every known one.
+SUGGEST_ALIASES_SQL = """
+WITH k AS (
+  SELECT alias AS label, target FROM category_aliases
+  UNION ALL SELECT DISTINCT name, name FROM allowed_categories WHERE name NOT IN (SELECT alias FROM category_aliases)),
+kf AS (SELECT label, target, trim(regexp_replace(lower(label), '[\\s\\x{85}\\x{a0}\\p{Z}]+', ' ', 'g')) AS form FROM k),
+u AS (
+  SELECT category, count(*) AS items, trim(regexp_replace(lower(category), '[\\s\\x{85}\\x{a0}\\p{Z}]+', ' ', 'g')) AS form
+  FROM news_items WHERE category IS NOT NULL AND category NOT IN (SELECT label FROM k) GROUP BY category),
+letters AS (SELECT DISTINCT unnest(string_split(form, '')) AS c FROM (SELECT form FROM kf UNION ALL SELECT form FROM u)),
+-- The distance function counts bytes, so every letter gets a byte of its own.
+codes AS (SELECT string_agg(c, '' ORDER BY c) AS source, string_agg(chr((31 + n)::INTEGER), '' ORDER BY c) AS code FROM (SELECT c, row_number() OVER (ORDER BY c) AS n FROM letters WHERE c <> '')),
+d AS (
+  SELECT u.category, u.items, kf.label, kf.target, levenshtein(translate(u.form, source, code), translate(kf.form, source, code)) AS distance, greatest(length(u.form), length(kf.form)) AS longer,
+         row_number() OVER (PARTITION BY u.category ORDER BY levenshtein(translate(u.form, source, code), translate(kf.form, source, code)), kf.label) AS place
+  FROM u, kf, codes)
+SELECT category, items, CASE WHEN 4 * distance <= longer THEN label END AS nearest, CASE WHEN 4 * distance <= longer THEN target END AS target,
+       CASE WHEN 4 * distance <= longer THEN distance END::INTEGER AS distance
+FROM d WHERE place = 1
+"""

@@ -18,6 +18,7 @@ from feedstar.functions.dates import as_date
 from feedstar.operators import audit
 from feedstar.operators import cursors as cur
 from feedstar.operators import facts as fm
+from feedstar.operators import headlines
 from feedstar.operators import inspection as insp
 from feedstar.operators import keys
 from feedstar.operators import marts
@@ -370,6 +371,15 @@ def category_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.category_bursts(t.news_facts, t.news_categories, reporting_date(spark))
 
 
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return headlines.trending_words(Tables(spark, tables_dir).news_items)
+
+
+def suggest_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return tax.suggest_aliases(t.news_items, t.category_aliases, t.allowed_categories)
+
+
 def reconcile_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return audit.reconcile_star(t.news_items, t.category_aliases, t.allowed_categories, t.news_facts, t.news_categories, t.news_sites)
@@ -421,6 +431,25 @@ def refresh_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def backfill_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category marts as of every past day, stored by reporting date."""
+    from feedstar.plans import refresh
+    from feedstar.session import new_work_dir
+
+    t = Tables(spark, tables_dir)
+    return refresh.backfill_marts(spark, t.news_facts, t.news_categories, reporting_date(spark), new_work_dir(spark, "mart-history"))
+
+
+def distinct_headlines_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketches of every fetch run's headlines stored, then the last 7 and 30 days estimated from them."""
+    from feedstar.session import new_work_dir
+
+    t = Tables(spark, tables_dir)
+    path = new_work_dir(spark, "headline-sketches")
+    headlines.store_headline_sketches(t.news_items, t.category_aliases, t.allowed_categories, path)
+    return headlines.distinct_headlines(spark, path)
+
+
 def write_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw items of every fetch batch written as UTF-8 JSON per batch, read back."""
     from feedstar.plans import loads

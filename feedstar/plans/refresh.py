@@ -58,6 +58,17 @@ def refresh_marts(
     return stored_mart_counts(spark, marts_root, as_of)
 
 
+def backfill_marts(spark: SparkSession, facts: DataFrame, categories: DataFrame, as_of: dt.date, path: str) -> DataFrame:
+    """Store the category marts of every reporting date up to ``as_of``, a folder for each; returns them read back.
+
+    A rerun replaces the dates that it computes and leaves later ones alone.
+    """
+    history = marts.mart_history(marts.mart_summary(facts, categories, as_of), categories, as_of)
+    write_partitions(history, path, "as_of")
+    stored = spark.read.schema(history.schema).parquet(path).where(F.col("as_of") <= F.lit(as_of))
+    return stored.select(history.columns)
+
+
 def stored_mart_counts(spark: SparkSession, marts_root: str, as_of: dt.date) -> DataFrame:
     counts = None
     for name in MART_NAMES:

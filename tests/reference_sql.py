@@ -1,6 +1,6 @@
 """Jobs paired with the reference SQL that states their result."""
 
-from feedstar.operators import audit, facts, inspection, keys, marts, quality, staging, taxonomy
+from feedstar.operators import audit, facts, headlines, inspection, keys, marts, quality, staging, taxonomy
 from feedstar.plans import jobs
 from feedstar.sources import registry
 
@@ -9,6 +9,9 @@ AS_OF = jobs.REPORTING_DATE
 PAIRS = {
     "find_reprints": (jobs.find_reprints, audit.FIND_REPRINTS_SQL),
     "category_bursts": (jobs.category_bursts, audit.CATEGORY_BURSTS_SQL),
+    "trending_words": (jobs.trending_words, headlines.TRENDING_WORDS_SQL),
+    "suggest_aliases": (jobs.suggest_aliases, taxonomy.SUGGEST_ALIASES_SQL),
+    "backfill_marts": (jobs.backfill_marts, marts.MART_HISTORY_SQL),
     "reconcile_star": (jobs.reconcile_star, audit.RECONCILE_STAR_SQL),
     "category_totals": (jobs.category_totals, facts.CATEGORY_TOTALS_SQL),
     "category_recent": (jobs.category_recent, facts.CATEGORY_RECENT_SQL),
