@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedstar.llm.corpus import read_table, row_id
@@ -213,6 +213,11 @@ def cut_out(data: bytes, runs: list[tuple[int, int]]) -> tuple[bytes, int]:
     return np.frombuffer(data, np.uint8)[~gone].tobytes(), int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
 
 
+def text_tag(text: Column | str) -> Column:
+    """Tells texts of one document id apart; texts of different documents may share it."""
+    return F.xxhash64(text)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, tag, n_bytes, n_removed, n_spans, kept_sha256, kept`` per document.
 
@@ -220,35 +225,37 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     nothing was. ``tag`` is the text's hash.
     """
     spark = docs.sparkSession
-    docs = docs.select(row_id(docs).alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), F.coalesce("text", F.lit("")).alias("text")).withColumn("tag", F.xxhash64("text"))
+    docs = docs.select(row_id(docs).alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), F.coalesce("text", F.lit("")).alias("text")).withColumn("tag", text_tag("text"))
     described = stage_table(spark, describe(docs), "landmarks")
-    first = described.groupBy("tag").agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("marks", "times"), "doc_id").alias("x"))
-    first = stage_table(spark, first.select("tag", "first_id", "x.*"), "first-copies")
+    first = described.groupBy("sha256").agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("tag", "marks", "times"), "doc_id").alias("x"))
+    first = stage_table(spark, first.select("first_id", "x.*"), "first-copies")
     occurring = F.arrays_zip("marks", "times")
     shared = first.select(F.explode(occurring).alias("x")).groupBy(F.col("x.marks").alias("mark")).agg(F.sum("x.times").alias("times"))
     shared = stage_table(spark, shared.where("times > 1"), "shared-landmarks")
-    wanted = first.select(F.explode("marks").alias("mark"), "tag").join(shared.select("mark"), "mark")
+    # A shared landmark of one text is one of every text that has it, so texts with the same id may share the list.
+    wanted = first.select(F.explode("marks").alias("mark"), "first_id").join(shared.select("mark"), "mark")
     own = F.transform(F.filter(occurring, lambda x: x["times"] > 1), lambda x: x["marks"])
-    wanted = wanted.groupBy("tag").agg(F.collect_set("mark").alias("wanted")).join(first.select("tag", "first_id", own.alias("own")), "tag")
+    wanted = wanted.groupBy("first_id").agg(F.collect_set("mark").alias("wanted")).join(first.select("first_id", F.col("tag").alias("_tag"), own.alias("own")), "first_id")
     # Only the first copy has the first id, so no text is gathered in one place however often it is copied.
-    texts = docs.join(wanted.withColumnRenamed("tag", "_tag"), (F.col("doc_id") == F.col("first_id")) & (F.col("tag") == F.col("_tag")))
+    texts = docs.join(wanted, (F.col("doc_id") == F.col("first_id")) & (F.col("tag") == F.col("_tag")))
     # A row that is stored twice must not count as a repeat of itself.
     texts = texts.select("doc_id", "tag", "text", "wanted", "own").dropDuplicates(["doc_id", "tag"])
     texts = stage_table(spark, texts, "repeating-texts")
     runs = find_repeats(cut_stretches(texts), shared)
-    runs = runs.groupBy(F.col("tag").alias("_tag")).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    runs = runs.groupBy("doc_id", "tag").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             kept = [cut_out(t.encode("utf-8", "replace"), [(r["first"], r["last"]) for r in runs]) for t, runs in zip(rows["text"], rows["runs"], strict=True)]
-            yield pd.DataFrame({"tag": rows["tag"], "kept": [k for k, _ in kept], "spans": [n for _, n in kept], "rest": [hashlib.sha256(k).hexdigest() for k, _ in kept]})
-
-    changed = texts.select("tag", "text").dropDuplicates(["tag"]).join(runs, F.col("tag") == F.col("_tag")).select("tag", "text", "runs")
-    changed = changed.mapInPandas(cut, "tag long, kept binary, spans long, rest string")
-    changed = first.select("tag", "first_id").join(changed, "tag", "left")
-    found = described.select("doc_id", "tag", "unnamed", "n_bytes", "sha256").join(changed, "tag")
-    copied = ~F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("n_bytes") >= LENGTH)
-    original = F.col("doc_id").eqNullSafe(F.col("first_id")) & F.col("kept").isNotNull()
+            yield pd.DataFrame({"first_id": rows["doc_id"], "tag": rows["tag"], "kept": [k for k, _ in kept], "spans": [n for _, n in kept], "rest": [hashlib.sha256(k).hexdigest() for k, _ in kept]})
+
+    changed = texts.select("doc_id", "tag", "text").join(runs, ["doc_id", "tag"])
+    changed = changed.mapInPandas(cut, "first_id long, tag long, kept binary, spans long, rest string")
+    # Joined by id and text, so the copies of a text don't meet anywhere: a row without a partner is a copy.
+    originals = first.select("first_id", "tag").distinct().join(changed, ["first_id", "tag"], "left").withColumnRenamed("tag", "_tag")
+    found = described.join(originals, (F.col("doc_id") == F.col("first_id")) & (F.col("tag") == F.col("_tag")), "left")
+    copied = F.col("first_id").isNull() & (F.col("n_bytes") >= LENGTH)
+    original = F.col("kept").isNotNull()
     return found.select(
         F.when(~F.col("unnamed"), F.col("doc_id")).alias("doc_id"), "tag", "n_bytes",
         F.when(copied, F.col("n_bytes")).when(original, F.col("n_bytes") - F.octet_length("kept")).otherwise(0).cast("long").alias("n_removed"),
@@ -271,7 +278,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     named = docs.select(row_id(docs).alias("doc_id"), "text")
     found = remove_repeats(named).where("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"), F.col("kept").alias("_kept")).dropDuplicates(["_id", "_tag"])
-    same = (row_id(docs) == found["_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == found["_tag"])
+    same = (row_id(docs) == found["_id"]) & (text_tag(F.coalesce(docs["text"], F.lit(""))) == found["_tag"])
 
     @F.pandas_udf("string")
     def decode(kept: pd.Series) -> pd.Series:

@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -96,6 +97,14 @@ def test_a_row_stored_twice_keeps_its_first_passage(spark):
     assert sorted(map(tuple, repeated_text.without_repeats(docs).collect())) == [rows[0], rows[1], (2, ends[1])]
 
 
+def test_texts_with_equal_hashes_are_both_kept(spark, texts, monkeypatch):
+    """All hashes of whole texts are made equal here."""
+    docs = documents(spark, texts)
+    want = sorted(map(str, repeated_text.remove_repeats(docs).drop("tag").collect()))
+    monkeypatch.setattr(repeated_text, "text_tag", lambda text: F.lit(1).cast("long"))
+    assert sorted(map(str, repeated_text.remove_repeats(docs).drop("tag").collect())) == want
+
+
 def test_documents_without_an_id_are_cleaned_too(spark):
     rng = random.Random(9)
     first, passage, item, own = prose(rng, 80), prose(rng, 60), prose(rng, 24), prose(rng, 50)
@@ -180,6 +189,21 @@ def test_short_items_and_scripts_without_spaces_are_found():
             assert i not in [x[0] for x in index.leaks(f"{other[0]} {apart} {other[1]}", least, overlap)]
 
 
+def test_shards_split_only_where_they_must(spark, monkeypatch):
+    """Against a directory that grows bucket by bucket."""
+    monkeypatch.setattr(sharding, "SPARE_BITS", 1)
+    monkeypatch.setattr(sharding, "COPIES", 7)
+    docs = spark.createDataFrame([(i, "x" * (i % 50)) for i in range(300)] + [(7, "x" * 90)] * 30 + [(None, None), (1000, "x" * 5000)], "doc_id long, text string")
+    got = [(r.shard, r.n_bytes) for r in sharding.assign_shards(docs, 600).collect()]
+    assert sorted(n for _, n in got) == sorted(len(r.text or "") for r in docs.collect())
+    shards = {s: [n for t, n in got if t == s] for s, _ in got}
+    assert all(sum(x) <= 600 or len(x) == 1 for x in shards.values())
+    for shard in shards:
+        assert not any(s != shard and s.startswith(shard) for s in shards)
+        together = [n for s, n in got if s.startswith(shard[:-1])]
+        assert shard == "" or (sum(together) > 600 and len(together) > 1)
+
+
 def test_shards_keep_their_limit_even_for_copies(spark):
     rows = [(7, "x" * 50)] * 100 + [(i, "y" * (i % 40)) for i in range(200)] + [(None, None), (500, "z" * 900)]
     got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 400).collect()
