@@ -8,9 +8,9 @@ match case-insensitively, CDATA and entities are decoded, text is not trimmed,
 and the first ``title``, ``category`` and ``pubDate`` element counts. All of it
 is JVM-side, per row, with no Python.
 
-Snapshot rows can be stored twice. Copies are removed after parsing, on the
-small ``(snapshot_id, item_pos)`` item rows, so the large XML text is never
-shuffled for deduplication.
+Snapshot rows can be stored twice. Where items keep their XML, only the snapshots
+that are stored twice are shuffled, before parsing. Without it, copies are removed
+after parsing, on the small item rows.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedstar.operators.sizing import spread
+from feedstar.operators.sizing import broadcast_if_small, spread
 
 # An <item> element, self-closing or not. Comments and CDATA sections count as units, so an
 # item tag inside one neither opens nor closes an item; units outside items match too and
@@ -82,6 +82,15 @@ def dedup_snapshot_items(items: DataFrame) -> DataFrame:
     return items.repartition("snapshot_id").dropDuplicates(["snapshot_id", "item_pos"])
 
 
+def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Each snapshot with a document once; only those that are stored several times are shuffled."""
+    stored = snapshots.where("xml IS NOT NULL")
+    repeated = stored.groupBy(F.col("snapshot_id").alias("_repeated")).agg(F.count("*").alias("_n")).where("_n > 1").select("_repeated")
+    repeated = broadcast_if_small(repeated)
+    same = F.col("snapshot_id") == F.col("_repeated")
+    return stored.join(repeated, same, "left_anti").unionByName(stored.join(repeated, same, "left_semi").dropDuplicates(["snapshot_id"]))
+
+
 def parse_items(snapshots: DataFrame, with_raw: bool = False) -> DataFrame:
     """Distinct snapshots split into items with their first title, category and pubDate.
 
@@ -89,23 +98,17 @@ def parse_items(snapshots: DataFrame, with_raw: bool = False) -> DataFrame:
     XML (``item_xml``), so one pass over the documents feeds both the raw layer
     and the load.
     """
-    items = split_items(snapshots.filter(F.col("xml").isNotNull()))
-    parsed = parse_item_fields(items)
     if with_raw:
         text = F.when(~F.col("malformed"), F.xpath_string(F.col("item_xml"), F.lit("string(/item)")))
-        parsed = parsed.withColumn("item_text", text)
-    else:
-        parsed = parsed.drop("item_xml")
-    return dedup_snapshot_items(parsed)
+        return parse_item_fields(split_items(distinct_snapshots(snapshots))).withColumn("item_text", text)
+    return dedup_snapshot_items(parse_item_fields(split_items(snapshots.where("xml IS NOT NULL"))).drop("item_xml"))
 
 
 def raw_items(snapshots: DataFrame) -> DataFrame:
     """Raw layer: each item's full text without tags, and its source XML unchanged."""
-    items = split_items(snapshots.filter(F.col("xml").isNotNull()))
+    items = split_items(distinct_snapshots(snapshots))
     checked = items.withColumn("_p", F.from_xml(F.col("item_xml"), "_corrupt_record string", XML_OPTIONS))
     text = F.when(
         F.col("_p._corrupt_record").isNull(), F.xpath_string(F.col("item_xml"), F.lit("string(/item)"))
     )
-    return dedup_snapshot_items(
-        checked.select("snapshot_id", "batch_id", "site", "fetched_at", "item_pos", text.alias("item_text"), "item_xml")
-    )
+    return checked.select("snapshot_id", "batch_id", "site", "fetched_at", "item_pos", text.alias("item_text"), "item_xml")
