@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 from feedstar.functions.dates import age_days, pub_date
 from feedstar.functions.numbers import round_half_away
 from feedstar.operators.facts import remaining_facts
-from feedstar.operators.sizing import broadcast_if_small
+from feedstar.operators.sizing import broadcast_if_small, is_small
 from feedstar.session import stage_table
 
 WEEKDAY_COLUMNS = [("mon", "Mon"), ("tue", "Tue"), ("wed", "Wed"), ("thu", "Thu"), ("fri", "Fri"), ("sat", "Sat"), ("sun", "Sun")]
 
-# Tasks that share the site pairs of one category.
-FAN_OUT_PARTS = 16
+# Site pairs that one task writes.
+PAIRS_PER_TASK = 5_000_000
 
 
 def mart_summary(facts: DataFrame, categories: DataFrame, as_of: dt.date) -> DataFrame:
@@ -245,14 +245,21 @@ def mart_category_source_as_written(
     per = by_id.join(cat_dim, "category_num").join(site_dim, "site_num").groupBy("category_num", "category", "site").agg(
         F.sum("all").cast("bigint").alias("sum_per_site_all"), F.sum("recent").cast("bigint").alias("sum_per_site_last_day")
     )
-    # Stored, as both sides of the join read it. The salt splits a category's sites over several tasks.
-    per = stage_table(facts.sparkSession, per.withColumn("_salt", F.pmod(F.xxhash64("site"), F.lit(FAN_OUT_PARTS))), "category-sites")
-    recent = per.where("sum_per_site_last_day IS NOT NULL").select(
-        "category_num", "sum_per_site_last_day", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(FAN_OUT_PARTS - 1).cast("long"))).alias("_salt")
-    )
-    return per.drop("sum_per_site_last_day").join(recent, ["category_num", "_salt"]).select(
-        F.col("category_num").alias("id"), "category", "site", "sum_per_site_all", "sum_per_site_last_day"
-    )
+    # Stored, as both sides of the join read it.
+    per = stage_table(facts.sparkSession, per, "category-sites")
+    recent = per.where("sum_per_site_last_day IS NOT NULL").select("category_num", "sum_per_site_last_day")
+    sizes = per.groupBy("category_num").agg((F.count("*") * F.count("sum_per_site_last_day")).alias("pairs"))
+    tasks = max(1, -(-(sizes.agg(F.sum("pairs")).first()[0] or 0) // PAIRS_PER_TASK))
+    every = per.drop("sum_per_site_last_day")
+    if is_small(recent):
+        pairs = every.repartition(tasks, "category_num", "site").join(F.broadcast(recent), "category_num")
+    else:
+        # Each category's sites are split over as many tasks as its own pairs need.
+        parts = sizes.select("category_num", F.ceil(F.col("pairs") / PAIRS_PER_TASK).alias("_parts")).where("_parts > 0")
+        part = F.pmod(F.xxhash64("site"), F.col("_parts"))
+        recent = recent.join(parts, "category_num").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
+        pairs = every.join(parts, "category_num").withColumn("_part", part).drop("_parts").join(recent, ["category_num", "_part"])
+    return pairs.select(F.col("category_num").alias("id"), "category", "site", "sum_per_site_all", "sum_per_site_last_day")
 
 
 def mart_peak_day_as_written(facts: DataFrame) -> DataFrame:
