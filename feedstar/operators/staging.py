@@ -77,11 +77,10 @@ def rejection_reason(title: str = "title", pubdate_valid: str = "_pubdate_ok"):
 
 def quarantine_staged_items(items: DataFrame) -> DataFrame:
     """Distinct staged items that cannot become facts, with the first reason that applies."""
-    ts, ok = parse_pubdate_columns(F.col("pubdate"))
-    checked = distinct_items(items).withColumn("_pubdate_ok", ok)
-    return checked.select(*ITEM_KEY, "title", "pubdate", rejection_reason().alias("reason")).filter(
-        F.col("reason").isNotNull()
-    )
+    _, ok = parse_pubdate_columns(F.col("pubdate"))
+    checked = items.withColumn("_pubdate_ok", ok).select(*ITEM_KEY, "title", "pubdate", rejection_reason().alias("reason"))
+    # Copies are rejected alike, so only the few rejected rows are compared with each other.
+    return distinct_items(checked.filter(F.col("reason").isNotNull()))
 
 
 def read_staging_latest(items: DataFrame) -> DataFrame:
