@@ -8,6 +8,9 @@ import datetime as dt
 import pytest
 
 from feedstar.operators.audit import feed_overlap
+from feedstar.operators.cursors import advance_cursors, cut_at_cursor, snapshot_cursors
+from feedstar.operators.order import sequence_ids
+from feedstar.operators.star import build_star_rows
 from feedstar.plans import loads
 from feedstar.plans.restate import restate_categories
 from feedstar.sources import rss
@@ -97,6 +100,20 @@ def test_added_feeds_and_undone_runs(spark, tmp_path, taxonomy):
     assert add() == [("A", 1, "a2", 0, 1, 1), ("B", 2, "b2", 1, 0, 2)]
 
 
+def test_rows_per_item_or_snapshot_are_never_broadcast(spark, taxonomy):
+    registry = spark.createDataFrame([("A", 1, "a", "")], REGISTRY)
+    rows = snapshots(spark, (1, 5, "A", feed("a1")), (2, 6, "A", feed("a2", "a1")))
+    items = rss.parse_items(rows)
+    cursors = snapshot_cursors(rows, items, None)
+    none = [spark.createDataFrame([], schema) for schema in ("id long, category string", "id long, site string")]
+    seen = spark.createDataFrame([(dt.date(2026, 12, 1), "0")], "pub_date date, item_hash string")
+    star = build_star_rows(items, registry, *taxonomy, *none, 0, seen_hashes=seen)
+    numbered = sequence_ids(items, "fetched_at", ["site"], "item_pos")
+    for frame, keys in ((cursors, "snapshot_id"), (cut_at_cursor(items, cursors), "snapshot_id"), (advance_cursors(registry, rows, items), "snapshot_id"), (star.unified, "item_hash"), (numbered, "fetched_at")):
+        joins = [line for line in frame._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [" + keys in line]
+        assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_feed_overlap_skips_empty_snapshots(spark):
     rows = snapshots(spark, (1, 1, "A", feed("x", "y")), (2, 2, "A", None), (3, 3, "A", feed("z", "y", "z")), (4, 4, "A", feed("x")), (5, 4, "B", feed("x")))
     found = feed_overlap(rss.parse_items(rows)).select("previous_snapshot_id", "snapshot_id", "shared_items", "new_items")
