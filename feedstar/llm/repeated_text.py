@@ -63,7 +63,7 @@ def landmarks(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def describe(docs: DataFrame) -> DataFrame:
-    """Per document: size, text hash, its landmarks and how often each occurs in it."""
+    """Per document: text hash, its landmarks and how often each occurs in it."""
 
     def marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -78,11 +78,11 @@ def describe(docs: DataFrame) -> DataFrame:
                     marks, times = np.unique(grams[grams == most], return_counts=True)
                 else:
                     times = np.empty(0, np.int64)
-                found.append((hashlib.sha256(data).hexdigest(), len(data), marks.view(np.int64), times))
-            out = pd.DataFrame(found, columns=["sha256", "n_bytes", "marks", "times"])
-            yield pd.concat([rows[["doc_id", "tag", "unnamed"]], out], axis=1)
+                found.append((hashlib.sha256(data).hexdigest(), marks.view(np.int64), times))
+            out = pd.DataFrame(found, columns=["sha256", "marks", "times"])
+            yield pd.concat([rows[["doc_id", "tag"]], out], axis=1)
 
-    return docs.select("doc_id", "tag", "unnamed", "text").mapInPandas(marks, "doc_id long, tag long, unnamed boolean, sha256 string, n_bytes long, marks array<long>, times array<long>")
+    return docs.select("doc_id", "tag", "text").mapInPandas(marks, "doc_id long, tag long, sha256 string, marks array<long>, times array<long>")
 
 
 def cut_stretches(texts: DataFrame) -> DataFrame:
@@ -218,16 +218,10 @@ def text_tag(text: Column | str) -> Column:
     return F.xxhash64(text)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, tag, n_bytes, n_removed, n_spans, kept_sha256, kept`` per document.
-
-    ``kept`` is the remaining text as bytes where a part of it was removed, null where all or
-    nothing was. ``tag`` is the text's hash.
-    """
+def repeats_by_text(docs: DataFrame) -> DataFrame:
+    """``_id, _tag, _runs`` for the first copy of every text: the runs that :func:`find_repeats` has for it, null if none."""
     spark = docs.sparkSession
-    docs = docs.select(row_id(docs).alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), F.coalesce("text", F.lit("")).alias("text")).withColumn("tag", text_tag("text"))
-    described = stage_table(spark, describe(docs), "landmarks")
-    first = described.groupBy("sha256").agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("tag", "marks", "times"), "doc_id").alias("x"))
+    first = describe(docs).groupBy("sha256").agg(F.min("doc_id").alias("first_id"), F.min_by(F.struct("tag", "marks", "times"), "doc_id").alias("x"))
     first = stage_table(spark, first.select("first_id", "x.*"), "first-copies")
     occurring = F.arrays_zip("marks", "times")
     shared = first.select(F.explode(occurring).alias("x")).groupBy(F.col("x.marks").alias("mark")).agg(F.sum("x.times").alias("times"))
@@ -240,28 +234,46 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.join(wanted, (F.col("doc_id") == F.col("first_id")) & (F.col("tag") == F.col("_tag")))
     # A row that is stored twice must not count as a repeat of itself.
     texts = texts.select("doc_id", "tag", "text", "wanted", "own").dropDuplicates(["doc_id", "tag"])
-    texts = stage_table(spark, texts, "repeating-texts")
     runs = find_repeats(cut_stretches(texts), shared)
-    runs = runs.groupBy("doc_id", "tag").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    runs = runs.groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")).agg(F.collect_set(F.struct("first", "last")).alias("_runs"))
+    return first.select(F.col("first_id").alias("_id"), F.col("tag").alias("_tag")).distinct().join(runs, ["_id", "_tag"], "left")
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            kept = [cut_out(t.encode("utf-8", "replace"), [(r["first"], r["last"]) for r in runs]) for t, runs in zip(rows["text"], rows["runs"], strict=True)]
-            yield pd.DataFrame({"first_id": rows["doc_id"], "tag": rows["tag"], "kept": [k for k, _ in kept], "spans": [n for _, n in kept], "rest": [hashlib.sha256(k).hexdigest() for k, _ in kept]})
 
-    changed = texts.select("doc_id", "tag", "text").join(runs, ["doc_id", "tag"])
-    changed = changed.mapInPandas(cut, "first_id long, tag long, kept binary, spans long, rest string")
+def mark_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_copied``, whether an earlier text is the same, and ``_cut``, what is left of a text with repeats.
+
+    ``_cut`` has ``kept``, the remaining bytes (null where nothing repeats), and ``spans``, the number of gaps.
+    """
+    text = F.coalesce(docs["text"], F.lit(""))
+    found = repeats_by_text(docs.select(row_id(docs).alias("doc_id"), text.alias("text")).withColumn("tag", text_tag("text")))
+
+    @F.pandas_udf("kept binary, spans long")
+    def cut(texts: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
+        left = [(None, 0) if t is None else cut_out(t.encode("utf-8", "replace"), list(zip(a, b, strict=True))) for t, a, b in zip(texts, first, last, strict=True)]
+        return pd.DataFrame(left, columns=["kept", "spans"])
+
     # Joined by id and text, so the copies of a text don't meet anywhere: a row without a partner is a copy.
-    originals = first.select("first_id", "tag").distinct().join(changed, ["first_id", "tag"], "left").withColumnRenamed("tag", "_tag")
-    found = described.join(originals, (F.col("doc_id") == F.col("first_id")) & (F.col("tag") == F.col("_tag")), "left")
-    copied = F.col("first_id").isNull() & (F.col("n_bytes") >= LENGTH)
-    original = F.col("kept").isNotNull()
-    return found.select(
-        F.when(~F.col("unnamed"), F.col("doc_id")).alias("doc_id"), "tag", "n_bytes",
-        F.when(copied, F.col("n_bytes")).when(original, F.col("n_bytes") - F.octet_length("kept")).otherwise(0).cast("long").alias("n_removed"),
-        F.when(copied, 1).when(original, F.col("spans")).otherwise(0).cast("long").alias("n_spans"),
-        F.when(copied, F.lit(hashlib.sha256(b"").hexdigest())).when(original, F.col("rest")).otherwise(F.col("sha256")).alias("kept_sha256"),
-        F.when(original, F.col("kept")).alias("kept"),
+    joined = docs.join(found, (row_id(docs) == found["_id"]) & (text_tag(text) == found["_tag"]), "left")
+    # Spark repeats a deterministic function in every filter on its result.
+    left = cut.asNondeterministic()(F.when(found["_runs"].isNotNull(), text), found["_runs"]["first"], found["_runs"]["last"])
+    return joined.withColumn("_copied", found["_id"].isNull() & (F.octet_length(text) >= LENGTH)).withColumn("_cut", left)
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """``doc_id, tag, n_bytes, n_removed, n_spans, kept_sha256, kept`` per document.
+
+    ``kept`` is the remaining text as bytes where a part of it was removed, null where all or
+    nothing was. ``tag`` is the text's hash.
+    """
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    copied, kept = F.col("_copied"), F.col("_cut.kept")
+    n_bytes = F.octet_length("text").cast("long")
+    return mark_repeats(docs).select(
+        F.col("doc_id").cast("long").alias("doc_id"), text_tag("text").alias("tag"), n_bytes.alias("n_bytes"),
+        F.when(copied, n_bytes).when(kept.isNotNull(), n_bytes - F.octet_length(kept)).otherwise(0).cast("long").alias("n_removed"),
+        F.when(copied, 1).otherwise(F.col("_cut.spans")).cast("long").alias("n_spans"),
+        F.when(copied, F.lit(hashlib.sha256(b"").hexdigest())).otherwise(F.sha2(F.coalesce(kept, F.col("text").cast("binary")), 256)).alias("kept_sha256"),
+        kept.alias("kept"),
     )
 
 
@@ -276,16 +288,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ``n_chars``, where there is such a column, follows the new text. A character that a cut
     went through is lost as a whole.
     """
-    named = docs.select(row_id(docs).alias("doc_id"), "text")
-    found = remove_repeats(named).where("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag"), F.col("kept").alias("_kept")).dropDuplicates(["_id", "_tag"])
-    same = (row_id(docs) == found["_id"]) & (text_tag(F.coalesce(docs["text"], F.lit(""))) == found["_tag"])
 
     @F.pandas_udf("string")
     def decode(kept: pd.Series) -> pd.Series:
         return kept.map(lambda b: None if b is None else bytes(b).decode("utf-8", "ignore"))
 
-    cut = found["_tag"].isNotNull()
-    joined = docs.join(found, same, "left").where(~cut | (F.octet_length(found["_kept"]) > 0))
-    text = F.when(cut, decode(found["_kept"])).otherwise(docs["text"])
+    kept = F.col("_cut.kept")
+    cut = kept.isNotNull()
+    left = mark_repeats(docs).where(~F.col("_copied") & (~cut | (F.octet_length(kept) > 0)))
+    text = F.when(cut, decode(kept)).otherwise(docs["text"])
     changed = {"text": text} | ({"n_chars": F.when(cut, F.length(text)).otherwise(docs["n_chars"]).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return joined.select([changed[c].alias(c) if c in changed else docs[c] for c in docs.columns])
+    return left.select([changed[c].alias(c) if c in changed else docs[c] for c in docs.columns])

@@ -97,6 +97,14 @@ def test_a_row_stored_twice_keeps_its_first_passage(spark):
     assert sorted(map(tuple, repeated_text.without_repeats(docs).collect())) == [rows[0], rows[1], (2, ends[1])]
 
 
+def test_cutting_repeats_stores_no_whole_texts(spark, texts, monkeypatch):
+    stored = []
+    store = repeated_text.stage_table
+    monkeypatch.setattr(repeated_text, "stage_table", lambda spark, df, label: stored.append(df.columns) or store(spark, df, label))
+    assert repeated_text.without_repeats(documents(spark, texts)).count() > 0
+    assert stored and not any("text" in columns for columns in stored)
+
+
 def test_texts_with_equal_hashes_are_both_kept(spark, texts, monkeypatch):
     """All hashes of whole texts are made equal here."""
     docs = documents(spark, texts)
